@@ -61,3 +61,16 @@ def check_visit_domains(spark: SparkSession, root: str) -> DataFrame:
     path = f"{run_folder(spark, 'visit_domains')}/visit_domain_violations.parquet"
     profiling.check_visit_domains(open_warehouse(spark, root)).write.parquet(path)
     return spark.read.parquet(path).select("column_name", "value", F.col("rows").cast("long").alias("rows"))
+
+
+def pending_payment_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fits the pending-payment model, saves it with its held-out AUC, and returns held-out scores."""
+    from carepulse.operators import payment_model
+
+    folder = run_folder(spark, "pending_model")
+    fitted = payment_model.fit_and_score(open_warehouse(spark, root))
+    fitted.model.write().overwrite().save(f"{folder}/model")
+    metrics = spark.createDataFrame([("held_out_auc", float(fitted.held_out_auc))], "metric string, value double")
+    metrics.write.parquet(f"{folder}/metrics.parquet")
+    fitted.scores.write.parquet(f"{folder}/scores.parquet")
+    return spark.read.parquet(f"{folder}/scores.parquet")
