@@ -144,7 +144,7 @@ def with_quarantine_reason(rows: DataFrame, table: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for typing delivered lines: one statement per table.
-def _fields_sql(folder: str, n: int) -> str:
+def delivered_fields_sql(folder: str, n: int) -> str:
     return f"""
 WITH s AS (
   SELECT file_name, line_no, string_split(regexp_replace(line, '\\r$', ''), ',') AS f
@@ -160,7 +160,7 @@ def _text_sql(expr: str) -> str:
     return f"NULLIF({expr}, '')"
 
 
-def _load_sql(table: str) -> str:
+def typed_table_sql(table: str) -> str:
     folder = FOLDER_OF[table]
     schema = model.SCHEMAS[table]
     cols = []
@@ -172,23 +172,23 @@ def _load_sql(table: str) -> str:
             cols.append(f"{_int_sql(expr, 'INTEGER')} AS {field.name}")
         else:
             cols.append(f"{_text_sql(expr)} AS {field.name}")
-    return f"SELECT file_name, line_no, {', '.join(cols)} FROM ({_fields_sql(folder, len(schema.fields))})"
+    return f"SELECT file_name, line_no, {', '.join(cols)} FROM ({delivered_fields_sql(folder, len(schema.fields))})"
 
 
-LOAD_PATIENTS_SQL = _load_sql(model.PATIENTS)
-LOAD_PROVIDERS_SQL = _load_sql(model.PROVIDERS)
-LOAD_CITIES_SQL = _load_sql(model.CITIES)
-LOAD_DEPARTMENTS_SQL = _load_sql(model.DEPARTMENTS)
-LOAD_DIAGNOSES_SQL = _load_sql(model.DIAGNOSES)
-LOAD_PROCEDURES_SQL = _load_sql(model.PROCEDURES)
-LOAD_INSURERS_SQL = _load_sql(model.INSURERS)
+LOAD_PATIENTS_SQL = typed_table_sql(model.PATIENTS)
+LOAD_PROVIDERS_SQL = typed_table_sql(model.PROVIDERS)
+LOAD_CITIES_SQL = typed_table_sql(model.CITIES)
+LOAD_DEPARTMENTS_SQL = typed_table_sql(model.DEPARTMENTS)
+LOAD_DIAGNOSES_SQL = typed_table_sql(model.DIAGNOSES)
+LOAD_PROCEDURES_SQL = typed_table_sql(model.PROCEDURES)
+LOAD_INSURERS_SQL = typed_table_sql(model.INSURERS)
 
 
 def _check_columns_sql() -> str:
     parts = []
     for table in model.LOOKUPS:
         key = model.KEYS[table]
-        source = f"({_load_sql(table)})"
+        source = f"({typed_table_sql(table)})"
         parts.append(
             f"SELECT '{table}' AS table_name, '{key}' AS column_name, 'null_key' AS rule, "
             f"count(*)::BIGINT AS violations FROM {source} WHERE {key} IS NULL HAVING count(*) > 0"
@@ -198,7 +198,7 @@ def _check_columns_sql() -> str:
                 f"SELECT '{table}', '{column}', 'over_width', count(*)::BIGINT FROM {source} "
                 f"WHERE length({column}) > {width} HAVING count(*) > 0"
             )
-    visit_fields = f"({_fields_sql('visits', 20)})"
+    visit_fields = f"({delivered_fields_sql('visits', 20)})"
     position = {name: i for i, name in enumerate(model.FILE_COLUMNS[model.VISITS], start=1)}
     for column, width in model.WIDTHS[model.VISITS].items():
         value = f"f[{position[column]}]"
@@ -215,7 +215,7 @@ CHECK_COLUMNS_SQL = _check_columns_sql()
 
 CHECK_PRIMARY_KEYS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, {model.KEYS[t]} AS key_value, count(*)::BIGINT AS occurrences "
-    f"FROM ({_load_sql(t)}) WHERE {model.KEYS[t]} IS NOT NULL GROUP BY {model.KEYS[t]} HAVING count(*) > 1"
+    f"FROM ({typed_table_sql(t)}) WHERE {model.KEYS[t]} IS NOT NULL GROUP BY {model.KEYS[t]} HAVING count(*) > 1"
     for t in model.LOOKUPS
 )
 
@@ -246,7 +246,7 @@ def _typed_visit_sql() -> str:
         else:
             expr = _text_sql(x)
         cols.append(f"{expr} AS {field.name}")
-    return f"SELECT file_name, line_no, {', '.join(cols)} FROM ({_fields_sql('visits', 20)})"
+    return f"SELECT file_name, line_no, {', '.join(cols)} FROM ({delivered_fields_sql('visits', 20)})"
 
 
 # Typed visit lines without the surrogate key, which may number rows in any order.

@@ -74,3 +74,35 @@ def pending_payment_model(spark: SparkSession, root: str) -> DataFrame:
     metrics.write.parquet(f"{folder}/metrics.parquet")
     fitted.scores.write.parquet(f"{folder}/scores.parquet")
     return spark.read.parquet(f"{folder}/scores.parquet")
+
+
+def eda_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the whole exploratory analysis, writing every result; returns the manifest."""
+    from carepulse.plans import analyses, eda
+
+    return eda.run_eda(spark, open_warehouse(spark, root), run_folder(spark, "eda"), analyses.REPORT_AS_OF)
+
+
+def _merge_sql() -> str:
+    attrs = ", ".join(
+        f"CASE WHEN c.patient_id IS NOT NULL THEN c.{a} ELSE p.{a} END AS {a}" for a in merge.ATTRIBUTES
+    )
+    return f"""
+WITH d AS (
+  SELECT l.*, e.received_at FROM ({loading.LOAD_PATIENTS_SQL}) l
+  JOIN extract_lines e ON e.file_name = l.file_name AND e.line_no = l.line_no
+  WHERE l.patient_id IS NOT NULL
+), n AS (
+  SELECT *, max(received_at) OVER (PARTITION BY patient_id) AS newest FROM d
+), m AS (
+  SELECT *, count(*) OVER (PARTITION BY patient_id) AS copies FROM n WHERE received_at = newest
+), c AS (SELECT * FROM m WHERE copies = 1)
+SELECT coalesce(p.patient_id, c.patient_id) AS patient_id, {attrs},
+       CASE WHEN c.patient_id IS NOT NULL AND p.patient_id IS NOT NULL THEN 'updated'
+            WHEN c.patient_id IS NOT NULL THEN 'inserted' ELSE 'unchanged' END AS change
+FROM patients p FULL OUTER JOIN c ON p.patient_id = c.patient_id
+"""
+
+
+# Reference SQL (DuckDB) for the merged patient table after the upsert.
+MERGE_PATIENT_EXTRACT_SQL = _merge_sql()

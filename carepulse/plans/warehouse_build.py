@@ -119,3 +119,33 @@ def open_published(spark: SparkSession, target: str) -> Warehouse:
 def quarantined_rows(spark: SparkSession, target: str) -> DataFrame:
     """Lines held back by the newest committed build, with table and reason."""
     return spark.read.parquet(f"{target.rstrip('/')}/{latest_version(spark, target)}/{QUARANTINE}")
+
+
+def _build_counts_sql() -> str:
+    parts = []
+    for table in model.TABLES:
+        folder = loading.FOLDER_OF[table]
+        typed = loading.TYPED_VISIT_LINES_SQL if table == model.VISITS else loading.typed_table_sql(table)
+        wide = " OR ".join(f"coalesce(length({c}) > {w}, false)" for c, w in model.WIDTHS[table].items())
+        if table == model.VISITS:
+            publishable = f"NOT ({wide})"
+        else:
+            key = model.KEYS[table]
+            publishable = (
+                f"{key} IS NOT NULL AND NOT ({wide}) AND {key} IN "
+                f"(SELECT {key} FROM ({typed}) WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) = 1)"
+            )
+        read = (
+            f"(SELECT count(*) FROM extract_lines WHERE line_no > 1 "
+            f"AND split_part(file_name, '/', 1) = '{folder}')"
+        )
+        published = f"(SELECT count(*) FROM ({typed}) WHERE {publishable})"
+        parts.append(
+            f"SELECT '{table}' AS table_name, {read}::BIGINT AS lines_read, {published}::BIGINT AS rows_published, "
+            f"({read} - {published})::BIGINT AS rows_quarantined"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB) for the per-table counts of a full refresh.
+BUILD_WAREHOUSE_COUNTS_SQL = _build_counts_sql()
