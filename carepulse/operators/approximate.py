@@ -1,10 +1,18 @@
 """One-pass estimates for very large visit tables: distinct patients and cost quantiles.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``) that
-merge map-side, so a single pass with a fixed-size state per group replaces
-the shuffle of every distinct id.  The default relative standard deviation of
-0.5% keeps a 2% error bound at four standard deviations; the estimate is
-independent of row order and partitioning because sketch merges commute.
+Distinct counts use HyperLogLog sketches that merge map-side, so a single
+pass with a fixed-size state per group replaces the shuffle of every distinct
+id.
+
+* The overall count uses Spark's HyperLogLog++ (``approx_count_distinct``):
+  its registers merge by maximum, so the estimate is exactly the same for any
+  row order or partitioning.  A relative standard deviation of 0.7% (2**15
+  registers) keeps the 2% bound at about three standard deviations.
+* The per-month counts use DataSketches HLL sketches (``hll_sketch_agg``,
+  2**16 buckets): below a few thousand ids per month they count exactly, and
+  above that their standard error is about 0.4%, so small months stay exact
+  where a register-only sketch can be off by one.
+
 Quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``),
 which return observed values within a rank error of 1/accuracy.
 """
@@ -19,7 +27,8 @@ from pyspark.sql import functions as F
 from carepulse.functions import measures as M
 from carepulse.sources.warehouse import Warehouse
 
-DISTINCT_RSD = 0.005
+DISTINCT_RSD = 0.007
+MONTHLY_LG_BUCKETS = 16
 QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000
 
@@ -28,14 +37,14 @@ def approx_patients_seen(wh: Warehouse, rsd: float = DISTINCT_RSD) -> DataFrame:
     return wh.visits.agg(F.approx_count_distinct("patient_id", rsd).cast("double").alias("approx_patients_seen"))
 
 
-def approx_monthly_patients(wh: Warehouse, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_monthly_patients(wh: Warehouse, lg_buckets: int = MONTHLY_LG_BUCKETS) -> DataFrame:
     """Exact visits and estimated distinct patients per calendar month with dated visits."""
     dated = wh.visits.where(F.col("date_of_visit").isNotNull())
     return (
         dated.groupBy(M.first_of_month("date_of_visit").alias("visit_month"))
         .agg(
             F.count(F.lit(1)).alias("total_visits"),
-            F.approx_count_distinct("patient_id", rsd).cast("double").alias("patients"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", lg_buckets)).cast("double").alias("patients"),
         )
         .orderBy("visit_month")
     )
