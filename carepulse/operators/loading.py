@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from carepulse import model
 from carepulse.functions import parsing
 from carepulse.operators.ids import with_dense_ids
-from carepulse.sources.extracts import split_lines
+from carepulse.sources.extracts import in_folder, split_lines
 
 FOLDER_OF = {table: folder for folder, table in model.EXTRACT_FOLDERS.items()}
 
@@ -38,7 +38,8 @@ def typed_columns(table: str) -> list:
 def typed_lines(split: DataFrame, table: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Well-formed data lines of ``table`` typed into its columns, one row per line."""
     expected = len(model.FILE_COLUMNS[table])
-    rows = split.where((F.col("target_table") == FOLDER_OF[table]) & (F.col("field_count") == expected))
+    folder = FOLDER_OF[table]
+    rows = split.where(in_folder(folder) & (F.col("target_table") == folder) & (F.col("field_count") == expected))
     return rows.select("file_name", "line_no", *keep, *typed_columns(table))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from carepulse import model
 from carepulse.operators import loading
 from carepulse.operators.ids import with_dense_ids
-from carepulse.sources.extracts import split_lines
+from carepulse.sources.extracts import in_folder, split_lines
 from carepulse.sources.warehouse import Warehouse
 
 COMMITS = "_commits"
@@ -39,9 +39,7 @@ def _new_version() -> str:
 def table_lines(lines: DataFrame, table: str) -> DataFrame:
     """Data lines of one table, with a prefix filter Parquet can use to skip other tables' rows."""
     folder = loading.FOLDER_OF[table]
-    return split_lines(lines.where(F.col("file_name").startswith(folder + "/"))).where(
-        F.col("target_table") == folder
-    )
+    return split_lines(lines.where(in_folder(folder))).where(F.col("target_table") == folder)
 
 
 def dispositions(lines: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:

@@ -27,6 +27,12 @@ def target_folder(file_name: str | Column = "file_name") -> Column:
     return F.substring_index(F.col(file_name) if isinstance(file_name, str) else file_name, "/", 1)
 
 
+def in_folder(folder: str) -> Column:
+    """Lines whose target folder is ``folder``, stated so Parquet can skip other folders' row groups."""
+    name = F.col("file_name")
+    return name.startswith(folder + "/") | (name == folder)
+
+
 def expected_fields() -> Column:
     """Field count expected for the line's target folder; NULL for other folders."""
     pairs = [item for folder, n in model.EXPECTED_FIELDS.items() for item in (F.lit(folder), F.lit(n))]

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from carepulse import model
 from carepulse.operators import loading
 from carepulse.operators.ids import with_dense_ids
-from carepulse.sources.extracts import split_lines
+from carepulse.sources.extracts import in_folder, split_lines
 
 BATCH_ID_SHIFT = 40
 VISIT_FOLDER = loading.FOLDER_OF[model.VISITS]
@@ -42,7 +42,7 @@ def delivered_line_stream(spark: SparkSession, landing: str, files_per_batch: in
 
 def typed_visit_lines(lines: DataFrame) -> DataFrame:
     """Well-formed visit lines typed into visit columns (no id); works on streams and batches."""
-    visits_only = lines.where(F.col("file_name").startswith(VISIT_FOLDER + "/"))
+    visits_only = lines.where(in_folder(VISIT_FOLDER))
     return loading.typed_lines(split_lines(visits_only), model.VISITS)
 
 
@@ -51,7 +51,7 @@ def visit_batch_writer(table: str, quarantine: str):
     expected = len(model.FILE_COLUMNS[model.VISITS])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        split = split_lines(batch.where(F.col("file_name").startswith(VISIT_FOLDER + "/")))
+        split = split_lines(batch.where(in_folder(VISIT_FOLDER)))
         split = split.where(F.col("target_table") == VISIT_FOLDER).persist()
         try:
             typed = loading.typed_lines(split, model.VISITS)
