@@ -31,6 +31,17 @@ def _as_of_column(as_of: dt.date | None):
     return F.lit(as_of) if as_of is not None else F.current_date()
 
 
+def code_count(column: str):
+    """Distinct non-NULL values of a code-list column within a group.
+
+    Departments and diagnoses are fixed code lists (tens to hundreds of ids),
+    so each group's set is bounded by the code list, whatever the group's
+    size, and sets merge map-side.  This avoids the row expansion Spark uses
+    for several exact distinct counts in one aggregation.
+    """
+    return F.size(F.collect_set(column)).cast("long")
+
+
 def report_patients(wh: Warehouse, as_of: dt.date | None = None) -> DataFrame:
     """Lifetime metrics, recency, age band and value tier per patient, over dated visits."""
     cost = M.visit_cost()
@@ -42,8 +53,8 @@ def report_patients(wh: Warehouse, as_of: dt.date | None = None) -> DataFrame:
             F.sum(cost).alias("total_spend"),
             PARTIALS["score_sum"]().alias("score_sum"),
             PARTIALS["scored"]().alias("scored"),
-            F.count_distinct("department_id").alias("distinct_departments"),
-            F.count_distinct("diagnosis_id").alias("distinct_diagnoses"),
+            code_count("department_id").alias("distinct_departments"),
+            code_count("diagnosis_id").alias("distinct_diagnoses"),
             F.min("date_of_visit").alias("first_visit"),
             F.max("date_of_visit").alias("last_visit"),
         )

@@ -16,16 +16,22 @@ from pyspark.sql import functions as F
 from carepulse import model
 from carepulse.operators import loading, merge, profiling
 from carepulse.plans import warehouse_build
-from carepulse.plans.loading import delivered_lines
+from carepulse.plans.loading import EXTRACT_TABLE, delivered_lines
 from carepulse.session import run_folder
+from carepulse.sources import extracts
 from carepulse.sources.extracts import split_lines
-from carepulse.sources.warehouse import open_warehouse, read_table
+from carepulse.sources.warehouse import open_warehouse, read_table, table_path
 
 
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    """Full refresh of the star from the delivered lines under ``root``; per-table counts."""
+    """Full refresh of the star from the delivered lines under ``root``; per-table counts.
+
+    The lines are read straight from their files (not spread), so visit ids
+    follow the stored order and a rerun numbers every line the same way.
+    """
     target = run_folder(spark, "warehouse")
-    return warehouse_build.build_warehouse(spark, delivered_lines(spark, root), target)
+    lines = extracts.read_extract_lines(spark, table_path(root, EXTRACT_TABLE))
+    return warehouse_build.build_warehouse(spark, lines, target)
 
 
 def delivered_patients(lines: DataFrame) -> DataFrame:

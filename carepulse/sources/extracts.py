@@ -22,6 +22,18 @@ def read_extract_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(model.EXTRACT_SCHEMA).parquet(path)
 
 
+def spread(lines: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spreads lines round-robin over the cluster when the stored table has fewer input splits than cores.
+
+    Typing delivered text is CPU-bound (splitting, pattern checks, date
+    parsing), and a compact table can arrive as a single row group that only
+    one task could read.  Large deliveries already have many splits and pass
+    through untouched.
+    """
+    target = min_partitions or lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(target) if lines.rdd.getNumPartitions() < target else lines
+
+
 def target_folder(file_name: str | Column = "file_name") -> Column:
     """The part of the file name before the first '/'."""
     return F.substring_index(F.col(file_name) if isinstance(file_name, str) else file_name, "/", 1)
