@@ -1,17 +1,18 @@
 """One-pass estimates for very large visit tables: distinct patients and cost quantiles.
 
-Distinct counts use HyperLogLog sketches that merge map-side, so a single
-pass with a fixed-size state per group replaces the shuffle of every distinct
-id.
-
-* The overall count uses Spark's HyperLogLog++ (``approx_count_distinct``):
-  its registers merge by maximum, so the estimate is exactly the same for any
-  row order or partitioning.  A relative standard deviation of 0.7% (2**15
-  registers) keeps the 2% bound at about three standard deviations.
-* The per-month counts use DataSketches HLL sketches (``hll_sketch_agg``,
-  2**16 buckets): below a few thousand ids per month they count exactly, and
-  above that their standard error is about 0.4%, so small months stay exact
-  where a register-only sketch can be off by one.
+Distinct patients are counted with Theta sketches (``theta_sketch_agg``,
+2**16 nominal entries).  A sketch keeps the smallest hashes it has seen, so:
+
+* below 65,536 distinct ids it counts exactly, and above that its relative
+  standard error is about 0.4%, keeping the 2% bound at five standard errors;
+* merging sketches keeps the smallest hashes of the union, so the estimate is
+  the same for any row order or partitioning;
+* the state per group is bounded (at most 2**16 hashes), whatever the data size.
+
+The overall count merges in two levels: sketches are first built per hash
+bucket of the patient id (disjoint sets of patients, spread over many
+reducers), then the bucket sketches are unioned, so no single task ever
+receives one sketch from every input task.
 
 Quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``),
 which return observed values within a rank error of 1/accuracy.
@@ -21,30 +22,41 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.functions import measures as M
 from carepulse.sources.warehouse import Warehouse
 
-DISTINCT_RSD = 0.007
-MONTHLY_LG_BUCKETS = 16
+LG_SKETCH_ENTRIES = 16
+MERGE_BUCKETS = 256
 QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_patients_seen(wh: Warehouse, rsd: float = DISTINCT_RSD) -> DataFrame:
-    return wh.visits.agg(F.approx_count_distinct("patient_id", rsd).cast("double").alias("approx_patients_seen"))
+def distinct_estimate(column: str, lg_entries: int = LG_SKETCH_ENTRIES) -> Column:
+    """Estimated distinct non-NULL values of ``column`` in a group (a Theta sketch)."""
+    return F.theta_sketch_estimate(F.theta_sketch_agg(column, lg_entries))
+
+
+def approx_patients_seen(
+    wh: Warehouse, lg_entries: int = LG_SKETCH_ENTRIES, buckets: int = MERGE_BUCKETS
+) -> DataFrame:
+    """Estimated distinct non-NULL patient ids over all visits."""
+    bucket = F.pmod(F.xxhash64("patient_id"), F.lit(buckets))
+    partial = wh.visits.groupBy(bucket.alias("bucket")).agg(F.theta_sketch_agg("patient_id", lg_entries).alias("sketch"))
+    merged = partial.agg(F.theta_sketch_estimate(F.theta_union_agg("sketch", lg_entries)).alias("estimate"))
+    return merged.select(F.coalesce(F.col("estimate"), F.lit(0)).cast("double").alias("approx_patients_seen"))
 
 
-def approx_monthly_patients(wh: Warehouse, lg_buckets: int = MONTHLY_LG_BUCKETS) -> DataFrame:
+def approx_monthly_patients(wh: Warehouse, lg_entries: int = LG_SKETCH_ENTRIES) -> DataFrame:
     """Exact visits and estimated distinct patients per calendar month with dated visits."""
     dated = wh.visits.where(F.col("date_of_visit").isNotNull())
     return (
         dated.groupBy(M.first_of_month("date_of_visit").alias("visit_month"))
         .agg(
             F.count(F.lit(1)).alias("total_visits"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", lg_buckets)).cast("double").alias("patients"),
+            distinct_estimate("patient_id", lg_entries).cast("double").alias("patients"),
         )
         .orderBy("visit_month")
     )
