@@ -10,7 +10,7 @@ gives the same patient values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse import model
@@ -20,18 +20,27 @@ ATTRIBUTES = PATIENT_COLUMNS[1:]
 
 
 def newest_deliveries(delivered: DataFrame) -> DataFrame:
-    """Delivered rows of each key from its newest delivery, with how many rows that delivery holds.
+    """Per delivered key: its newest delivery time, how many rows that delivery holds, and one of them.
 
-    The window is partitioned by patient id after NULL ids are dropped, and a
-    key has at most a few delivered rows, so no partition is large.
+    Two aggregations, both combined map-side: rows are first counted per key
+    and delivery time, then the newest delivery is picked per key with
+    ``max_by``.  No window or join is needed, so a key delivered very many
+    times never lands whole in one task.
     """
-    per_key = Window.partitionBy("patient_id")
-    newest = (
+    per_delivery = (
         delivered.where(F.col("patient_id").isNotNull())
-        .withColumn("_newest", F.max("received_at").over(per_key))
-        .where(F.col("received_at") == F.col("_newest"))
+        .groupBy("patient_id", "received_at")
+        .agg(F.count(F.lit(1)).alias("rows"), F.first(F.struct(*ATTRIBUTES)).alias("record"))
+    )
+    newest = per_delivery.groupBy("patient_id").agg(
+        F.max_by(F.struct("received_at", "rows", "record"), "received_at").alias("newest")
+    )
+    return newest.select(
+        "patient_id",
+        F.col("newest.received_at").alias("received_at"),
+        F.col("newest.rows").alias("rows"),
+        *[F.col(f"newest.record.{c}").alias(c) for c in ATTRIBUTES],
     )
-    return newest.withColumn("_rows", F.count(F.lit(1)).over(per_key)).drop("_newest")
 
 
 def merge_patients(existing: DataFrame, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -40,13 +49,11 @@ def merge_patients(existing: DataFrame, delivered: DataFrame) -> tuple[DataFrame
     ``delivered`` holds typed patient rows with their delivery's ``received_at``.
     """
     newest = newest_deliveries(delivered)
-    chosen = newest.where(F.col("_rows") == 1).select(
+    chosen = newest.where(F.col("rows") == 1).select(
         "patient_id", *[F.col(c).alias(f"_new_{c}") for c in ATTRIBUTES], F.lit(True).alias("_delivered")
     )
-    conflicts = (
-        newest.where(F.col("_rows") > 1)
-        .groupBy("patient_id")
-        .agg(F.count(F.lit(1)).alias("rows_in_newest_delivery"), F.max("received_at").alias("received_at"))
+    conflicts = newest.where(F.col("rows") > 1).select(
+        "patient_id", F.col("rows").alias("rows_in_newest_delivery"), "received_at"
     )
     current = existing.select(*PATIENT_COLUMNS, F.lit(True).alias("_stored"))
     both = current.join(chosen, on="patient_id", how="full_outer")
