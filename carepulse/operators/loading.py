@@ -110,9 +110,26 @@ def duplicate_keys(rows: DataFrame, table: str) -> DataFrame:
 
 
 def check_primary_keys(lines: DataFrame) -> DataFrame:
-    """Key values that would break a lookup table's primary key, all files of a table together."""
-    tables = loaded_tables(lines)
-    return _union([duplicate_keys(tables[t], t) for t in model.LOOKUPS])
+    """Key values that would break a lookup table's primary key, all files of a table together.
+
+    Only the key (the first field) matters here, so every lookup table's lines
+    are typed and counted in one pass over the delivered lines, combining
+    counts map-side before one shuffle.
+    """
+    split = split_lines(lines)
+    tables = F.create_map(*[x for t in model.LOOKUPS for x in (F.lit(FOLDER_OF[t]), F.lit(t))])
+    widths = F.create_map(*[x for t in model.LOOKUPS for x in (F.lit(FOLDER_OF[t]), F.lit(len(model.FILE_COLUMNS[t])))])
+    rows = split.where(F.col("field_count") == F.element_at(widths, F.col("target_table")))
+    keyed = rows.select(
+        F.element_at(tables, F.col("target_table")).alias("table_name"),
+        parsing.integer(F.col("fields")[0], model.LONG).alias("key_value"),
+    )
+    return (
+        keyed.where(F.col("key_value").isNotNull())
+        .groupBy("table_name", "key_value")
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+        .where(F.col("occurrences") > 1)
+    )
 
 
 def with_quarantine_reason(rows: DataFrame, table: str) -> DataFrame:

@@ -79,31 +79,39 @@ REFERENCES = (
 )
 
 
-def reference_check(referring: DataFrame, column: str, target: DataFrame, target_key: str) -> DataFrame:
-    """NULL rows, dangling rows and distinct dangling values of one reference.
+def reference_counts(referring: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows per (column_name, value) for several key columns of one table, from one scan.
 
-    Referring rows are counted per value first, so only one row per distinct
-    value meets the target's keys.
+    Each row is unpivoted into one (column, value) pair per key column and
+    counted map-side, so only one row per distinct value and column is shuffled.
     """
-    per_value = referring.groupBy(F.col(column).alias("ref")).agg(F.count(F.lit(1)).alias("n"))
-    keys = target.select(F.col(target_key).alias("ref")).distinct().withColumn("hit", F.lit(True))
-    checked = per_value.join(keys, on="ref", how="left")
-    dangling = F.col("ref").isNotNull() & F.col("hit").isNull()
-    return checked.agg(
-        F.coalesce(F.sum(F.when(F.col("ref").isNull(), F.col("n"))), F.lit(0)).alias("null_rows"),
-        F.coalesce(F.sum(F.when(dangling, F.col("n"))), F.lit(0)).alias("orphan_rows"),
-        F.count_if(dangling).alias("orphan_values"),
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("ref")) for c in columns])
+    return (
+        referring.select(F.inline(pairs))
+        .groupBy("column_name", "ref")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
 
 
 def orphan_references(wh: Warehouse) -> DataFrame:
-    return _union(
-        [
-            reference_check(wh.table(table), column, wh.table(target), model.KEYS[target]).select(
-                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "*"
-            )
-            for table, column, target in REFERENCES
-        ]
+    """NULL rows, dangling rows and distinct dangling values of every reference of the star."""
+    counts = []
+    for table in dict.fromkeys(t for t, _, _ in REFERENCES):
+        columns = [c for t, c, _ in REFERENCES if t == table]
+        counts.append(reference_counts(wh.table(table), columns).withColumn("table_name", F.lit(table)))
+    keys = [
+        wh.table(target)
+        .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.col(model.KEYS[target]).alias("ref"))
+        .where(F.col("ref").isNotNull())
+        for table, column, target in REFERENCES
+    ]
+    known = _union(keys).distinct().withColumn("hit", F.lit(True))
+    checked = _union(counts).join(known, on=["table_name", "column_name", "ref"], how="left")
+    dangling = F.col("ref").isNotNull() & F.col("hit").isNull()
+    return checked.groupBy("table_name", "column_name").agg(
+        F.coalesce(F.sum(F.when(F.col("ref").isNull(), F.col("n"))), F.lit(0)).alias("null_rows"),
+        F.coalesce(F.sum(F.when(dangling, F.col("n"))), F.lit(0)).alias("orphan_rows"),
+        F.count_if(dangling).alias("orphan_values"),
     )
 
 
@@ -115,26 +123,28 @@ SCORE_RANGE = (1, 10)
 
 
 def check_visit_domains(wh: Warehouse) -> DataFrame:
-    """Every out-of-domain visit value (compared exactly as stored) with its row count."""
+    """Every out-of-domain visit value (compared exactly as stored) with its row count.
+
+    Each column is checked by its own branch that reads only that column and
+    filters before aggregating, so only the rare out-of-domain rows are
+    counted; the branches read disjoint columns, so together they read each
+    column once.
+    """
     low, high = SCORE_RANGE
     checks = [
         ("service_type", F.col("service_type"), ~F.col("service_type").isin(*SERVICE_TYPES)),
         ("emergency_visit", F.col("emergency_visit"), ~F.col("emergency_visit").isin(*EMERGENCY_FLAGS)),
         ("payment_status", F.col("payment_status"), ~F.col("payment_status").isin(*PAYMENT_STATUSES)),
-        (
-            "satisfaction_score",
-            F.col("satisfaction_score").cast("string"),
-            ~F.col("satisfaction_score").between(low, high),
-        ),
+        ("satisfaction_score", F.col("satisfaction_score").cast("string"), ~F.col("satisfaction_score").between(low, high)),
     ]
-    flagged = F.array(
-        *[
-            F.when(bad, F.struct(F.lit(name).alias("column_name"), value.alias("value")))
+    return _union(
+        [
+            wh.visits.where(bad)
+            .groupBy(F.lit(name).alias("column_name"), value.alias("value"))
+            .agg(F.count(F.lit(1)).alias("rows"))
             for name, value, bad in checks
         ]
     )
-    found = wh.visits.select(F.explode(F.filter(flagged, lambda x: x.isNotNull())).alias("bad"))
-    return found.groupBy("bad.column_name", "bad.value").agg(F.count(F.lit(1)).alias("rows"))
 
 
 # Reference SQL (DuckDB) stating what each profile returns.
