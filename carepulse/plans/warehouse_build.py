@@ -2,7 +2,8 @@
 
 Every delivered data line ends up in exactly one place: its typed table, or
 the quarantine with the reason it was held back (wrong field count, NULL key,
-repeated key, over-width text).  Tables are written into a new version folder;
+repeated key, over-width text).  The text is typed once per build; the
+per-line dispositions are kept in the version folder as an audit trail.  Tables are written into a new version folder;
 only after all eight are written is the version recorded in ``_commits``, and
 readers always open the newest committed version.  A run that stops midway
 leaves an uncommitted folder that readers ignore, and a rerun writes a fresh
@@ -27,6 +28,7 @@ from carepulse.sources.warehouse import Warehouse
 
 COMMITS = "_commits"
 QUARANTINE = "_quarantine"
+DISPOSITIONS = "_dispositions"
 COMMIT_SCHEMA = T.StructType(
     [T.StructField("version", T.StringType(), False), T.StructField("committed_at", T.TimestampType(), False)]
 )
@@ -42,46 +44,59 @@ def table_lines(lines: DataFrame, table: str) -> DataFrame:
     return split_lines(lines.where(in_folder(folder))).where(F.col("target_table") == folder)
 
 
-def dispositions(lines: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """(publishable typed rows, quarantined lines) of one table."""
+def dispositions(lines: DataFrame, table: str) -> DataFrame:
+    """Every data line of one table with its typed columns and ``reason`` (NULL when publishable).
+
+    Lines with the wrong field count keep NULL typed columns and reason
+    ``field_count``; typed lines get ``null_key``, ``duplicate_key`` or
+    ``over_width`` when held back.
+    """
     split = table_lines(lines, table)
     expected = len(model.FILE_COLUMNS[table])
-    typed = loading.typed_lines(split, table)
-    reasoned = loading.with_quarantine_reason(typed, table)
-    good = reasoned.where(F.col("reason").isNull()).drop("reason")
-    held = reasoned.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
+    reasoned = loading.with_quarantine_reason(loading.typed_lines(split, table), table)
     malformed = split.where(F.col("field_count") != expected).select(
-        "file_name", "line_no", F.lit("field_count").alias("reason")
+        "file_name",
+        "line_no",
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in model.SCHEMAS[table].fields if f.name in model.FILE_COLUMNS[table]],
+        F.lit("field_count").alias("reason"),
     )
-    quarantined = held.unionByName(malformed).withColumn("table_name", F.lit(table))
-    return good, quarantined
+    return reasoned.unionByName(malformed)
 
 
 def build_warehouse(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
     """Types every delivered line, publishes the eight tables as a new version, returns counts.
 
-    The result has one row per table: data lines read, rows published and
-    rows quarantined (lines_read = rows_published + rows_quarantined).
+    Each table's lines are typed once into a dispositions table inside the
+    version folder (cutting the lineage back to the text), and the published
+    table and the quarantine are split from it.  The result has one row per
+    table: data lines read, rows published and rows quarantined
+    (lines_read = rows_published + rows_quarantined).
     """
     version = _new_version()
     base = f"{target.rstrip('/')}/{version}"
     for table in model.TABLES:
-        good, quarantined = dispositions(lines, table)
+        staged_path = f"{base}/{DISPOSITIONS}/{table}"
+        dispositions(lines, table).write.parquet(staged_path)
+        staged = spark.read.parquet(staged_path)
+        good = staged.where(F.col("reason").isNull())
         if table == model.VISITS:
             good = with_dense_ids(good, "visit_id")
         good.select(*model.SCHEMAS[table].fieldNames()).write.parquet(f"{base}/{table}.parquet")
-        quarantined.write.mode("append").parquet(f"{base}/{QUARANTINE}")
+        held = staged.where(F.col("reason").isNotNull()).select(
+            "file_name", "line_no", "reason", F.lit(table).alias("table_name")
+        )
+        held.write.mode("append").parquet(f"{base}/{QUARANTINE}")
     record = spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA)
     record.write.mode("append").parquet(f"{target.rstrip('/')}/{COMMITS}")
-    return load_counts(spark, lines, base)
+    return load_counts(spark, base)
 
 
-def load_counts(spark: SparkSession, lines: DataFrame, base: str) -> DataFrame:
+def load_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per-table lines read, rows published and rows quarantined for one written version."""
     quarantine = spark.read.parquet(f"{base}/{QUARANTINE}")
     parts = []
     for table in model.TABLES:
-        read = table_lines(lines, table).agg(F.count(F.lit(1)).alias("lines_read"))
+        read = spark.read.parquet(f"{base}/{DISPOSITIONS}/{table}").agg(F.count(F.lit(1)).alias("lines_read"))
         published = spark.read.parquet(f"{base}/{table}.parquet").agg(F.count(F.lit(1)).alias("rows_published"))
         held = quarantine.where(F.col("table_name") == table).agg(F.count(F.lit(1)).alias("rows_quarantined"))
         for df, metric in ((read, "lines_read"), (published, "rows_published"), (held, "rows_quarantined")):
