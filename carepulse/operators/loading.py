@@ -97,18 +97,6 @@ def check_columns(lines: DataFrame) -> DataFrame:
     return _union([column_violations(tables[t], t) for t in model.TABLES])
 
 
-def duplicate_keys(rows: DataFrame, table: str) -> DataFrame:
-    """Non-NULL key values occurring in more than one row of a typed lookup table."""
-    key = model.KEYS[table]
-    return (
-        rows.where(F.col(key).isNotNull())
-        .groupBy(F.col(key).alias("key_value"))
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-        .where(F.col("occurrences") > 1)
-        .select(F.lit(table).alias("table_name"), "key_value", "occurrences")
-    )
-
-
 def check_primary_keys(lines: DataFrame) -> DataFrame:
     """Key values that would break a lookup table's primary key, all files of a table together.
 

@@ -135,7 +135,3 @@ def partials_through(visits: DataFrame, hops: Sequence[Hop], outputs: Sequence[s
 def measure_through(visits: DataFrame, hops: Sequence[Hop], outputs: Sequence[str]) -> DataFrame:
     """Visit measures per attribute reached through one or more lookup joins."""
     return finish(partials_through(visits, hops, outputs), list(hops[-1].carry), outputs)
-
-
-def ordered(df: DataFrame, *order: Column) -> DataFrame:
-    return df.orderBy(*order)

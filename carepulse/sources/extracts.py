@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from carepulse import model
 from carepulse.functions.parsing import strip_carriage_return
 
-FOLDERS = tuple(model.EXTRACT_FOLDERS)
-
-
 def read_extract_lines(spark: SparkSession, path: str) -> DataFrame:
     """Delivered lines stored as Parquet (file_name, line_no, line, received_at)."""
     return spark.read.schema(model.EXTRACT_SCHEMA).parquet(path)
