@@ -42,3 +42,51 @@ def test_breakdowns_read_only_the_columns_they_use(spark):
 def test_typing_reads_only_one_tables_lines(spark):
     text = plan_text(L.load_patients(spark, scale_dir("sf0.001")))
     assert "StartsWith(file_name" in text and "PushedFilters" in text
+
+
+PASS_THROUGH = {"Project", "Filter", "ColumnarToRow", "InputAdapter", "WholeStageCodegen", "Expand", "Generate"}
+AGGREGATES = {"HashAggregate", "ObjectHashAggregate", "SortAggregate"}
+
+
+def _name(node) -> str:
+    return node.nodeName().split(" ")[0].lstrip("*")
+
+
+def _children(node) -> list:
+    kids = node.children()
+    return [kids.apply(i) for i in range(kids.size())]
+
+
+def raw_visit_shuffles(node) -> list[str]:
+    """Exchanges whose input is visit rows that no aggregate has combined first."""
+    found = []
+    if _name(node) in {"Exchange", "ShuffleExchange"}:
+        stack = _children(node)
+        while stack:
+            child = stack.pop()
+            name = _name(child)
+            if name in AGGREGATES or name.startswith("Exchange"):
+                continue
+            if "Scan" in name and "visits.parquet" in child.toString():
+                found.append(node.toString().splitlines()[0])
+            elif name in PASS_THROUGH or "Join" in name or name.startswith("Broadcast"):
+                stack.extend(_children(child))
+    for child in _children(node):
+        found.extend(raw_visit_shuffles(child))
+    return found
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_visit_rows_are_combined_before_any_shuffle(spark, name):
+    plan = JOBS[name](spark, scale_dir("sf0.001"))._jdf.queryExecution().executedPlan()
+    if _name(plan) == "AdaptiveSparkPlan":
+        plan = plan.inputPlan()
+    assert raw_visit_shuffles(plan) == []
+
+
+def test_raw_shuffle_detection_flags_a_plain_repartition(spark):
+    visits = spark.read.parquet(f"{scale_dir('sf0.001')}/visits.parquet")
+    plan = visits.repartition(4, "patient_id")._jdf.queryExecution().executedPlan()
+    if _name(plan) == "AdaptiveSparkPlan":
+        plan = plan.inputPlan()
+    assert raw_visit_shuffles(plan) != []
