@@ -25,8 +25,15 @@ def patient_hop(wh: Warehouse, *carry: str) -> Hop:
     return Hop("patient_id", wh.patients, tuple(carry))
 
 
-def city_hop(wh: Warehouse, *carry: str) -> Hop:
-    return Hop("city_id", wh.cities, tuple(carry))
+def place_hop(wh: Warehouse, *carry: str) -> Hop:
+    """Visits to the city and region of their patient, in one hop.
+
+    Patients are joined to cities first (cities are a small lookup that
+    Spark broadcasts into the patient scan), so visits aggregated per patient
+    meet one patient-to-place table instead of two lookups in turn.
+    """
+    places = wh.patients.select("patient_id", "city_id").join(wh.cities, on="city_id", how="left")
+    return Hop("patient_id", places, tuple(carry))
 
 
 def _desc(column: str, tie: str):
@@ -54,9 +61,7 @@ def by_service_type(wh: Warehouse) -> DataFrame:
 
 
 def by_region(wh: Warehouse) -> DataFrame:
-    df = measure_through(
-        wh.visits, [patient_hop(wh, "city_id"), city_hop(wh, "region")], ["total_visits", "total_billed"]
-    )
+    df = measure_through(wh.visits, [place_hop(wh, "region")], ["total_visits", "total_billed"])
     return df.orderBy(*_desc("total_billed", "region"))
 
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carepulse.operators.breakdowns import by_lookup, city_hop, patient_hop
+from carepulse.operators.breakdowns import by_lookup, place_hop
 from carepulse.operators.rollup import Hop, measure_through
 from carepulse.sources.warehouse import Warehouse
 
@@ -79,9 +79,7 @@ def worst_provider(wh: Warehouse, min_visits: int = 100) -> DataFrame:
 
 def top_cities(wh: Warehouse, n: int = 10) -> DataFrame:
     """The n (city, region) pairs whose patients have the most visits."""
-    pairs = measure_through(
-        wh.visits, [patient_hop(wh, "city_id"), city_hop(wh, "city", "region")], ["total_visits"]
-    )
+    pairs = measure_through(wh.visits, [place_hop(wh, "city", "region")], ["total_visits"])
     return top_n(pairs, n, F.col("total_visits").desc_nulls_last(), ["city", "region"])
 
 

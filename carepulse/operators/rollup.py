@@ -106,16 +106,29 @@ def measure_all(visits: DataFrame, outputs: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Hop:
-    """Join rows keyed by ``key`` to ``lookup`` and carry its ``carry`` columns onward."""
+    """Join rows keyed by ``key`` to ``lookup`` and carry its ``carry`` columns onward.
+
+    ``unmatched`` gives the carried values for keys with no lookup row (by
+    default NULL, the attribute's NULL group).
+    """
 
     key: str
     lookup: DataFrame
     carry: tuple[str, ...]
     lookup_key: str | None = None
+    unmatched: dict[str, Column] | None = None
 
     def side(self) -> DataFrame:
         lk = self.lookup_key or self.key
-        return self.lookup.select(F.col(lk).alias(self.key), *self.carry)
+        matched = [F.lit(True).alias("_matched")] if self.unmatched else []
+        return self.lookup.select(F.col(lk).alias(self.key), *self.carry, *matched)
+
+    def joined(self, rows: DataFrame) -> DataFrame:
+        out = rows.join(self.side(), on=self.key, how="left")
+        if not self.unmatched:
+            return out
+        filled = {c: F.when(F.col("_matched"), F.col(c)).otherwise(v) for c, v in self.unmatched.items()}
+        return out.withColumns(filled).drop("_matched")
 
 
 def partials_through(visits: DataFrame, hops: Sequence[Hop], outputs: Sequence[str]) -> DataFrame:
@@ -128,7 +141,7 @@ def partials_through(visits: DataFrame, hops: Sequence[Hop], outputs: Sequence[s
     """
     rows = partials_by(visits, [hops[0].key], outputs)
     for hop in hops:
-        rows = regroup(rows.join(hop.side(), on=hop.key, how="left"), list(hop.carry), outputs)
+        rows = regroup(hop.joined(rows), list(hop.carry), outputs)
     return rows
 
 

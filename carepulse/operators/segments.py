@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from carepulse.functions import bands
 from carepulse.functions import measures as M
-from carepulse.operators.breakdowns import patient_hop
-from carepulse.operators.rollup import finish, measure_by, partials_through, regroup
+from carepulse.operators.rollup import Hop, finish, measure_by, partials_through
 from carepulse.sources.warehouse import Warehouse
 
 
@@ -37,12 +36,14 @@ def patient_value_segments(wh: Warehouse) -> DataFrame:
 def age_groups(wh: Warehouse) -> DataFrame:
     """Visits, integer mean cost and mean score per patient age band.
 
-    Visits are aggregated per patient first, then per age, then per band, so
-    only one partial row per patient ever meets the patient table.
+    Visits are aggregated per patient first and then per band of the
+    patient's age, so only one partial row per patient meets the patient
+    table; visits whose patient is unknown take the band of an unknown age.
     """
     outputs = ["total_visits", "avg_visit_cost", "avg_satisfaction"]
-    by_age = partials_through(wh.visits, [patient_hop(wh, "age")], outputs)
-    by_band = regroup(by_age, ["age_group"], outputs, derived={"age_group": bands.age_group("age")})
+    banded = wh.patients.select("patient_id", bands.age_group("age").alias("age_group"))
+    hop = Hop("patient_id", banded, ("age_group",), unmatched={"age_group": bands.age_group(F.lit(None))})
+    by_band = partials_through(wh.visits, [hop], outputs)
     return finish(by_band, ["age_group"], outputs).orderBy("age_group")
 
 
