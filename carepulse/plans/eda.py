@@ -105,7 +105,7 @@ def run_eda(
 
     def write(step: Step) -> None:
         _, name, analysis = step
-        analysis(wh).write.mode("overwrite").parquet(f"{out}/{name}.parquet")
+        analysis(wh).write.parquet(f"{out}/{name}.parquet")
 
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
         list(pool.map(write, plan))

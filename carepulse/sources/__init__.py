@@ -1,0 +1 @@
+"""Readers: the typed star, stored delivered lines, and delivered CSV files."""

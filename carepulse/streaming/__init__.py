@@ -1,0 +1 @@
+"""Structured Streaming jobs over delivered visit files landing in a folder."""
