@@ -1,9 +1,10 @@
 """The whole exploratory analysis in one batch: every result written, one manifest returned.
 
-The steps follow the analysis script's stages: understanding the tables,
-exploring dimensions and dates, headline measures, magnitude breakdowns,
-rankings, change over time, cumulative and comparative analysis, part-to-whole
-shares, segmentation, and the three reports with their example reads.  Each
+The steps run in the order an analyst works through the data: understanding
+the tables, exploring dimensions and dates, headline measures, magnitude
+breakdowns, rankings, change over time, cumulative and comparative analysis,
+part-to-whole shares, segmentation, and the three reports with their
+example reads.  Each
 result is written as its own Parquet table; the writes are submitted from a
 small thread pool so that many small Spark jobs share the cluster instead of
 running one after another.
