@@ -16,6 +16,7 @@ from carepulse.operators import (
     breakdowns,
     explore,
     headline,
+    operations,
     profiling,
     ranking,
     reports,
@@ -98,6 +99,9 @@ profile_visit_columns = _on(profiling.profile_visit_columns)
 profile_patient_columns = _on(profiling.profile_patient_columns)
 orphan_references = _on(profiling.orphan_references)
 
+provider_monthly_workload = _on(operations.provider_monthly_workload)
+department_length_of_stay = _on(operations.department_length_of_stay)
+
 approx_patients_seen = _on(approximate.approx_patients_seen)
 approx_monthly_patients = _on(approximate.approx_monthly_patients)
 cost_quantiles = _on(approximate.cost_quantiles)

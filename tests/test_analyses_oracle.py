@@ -4,7 +4,18 @@ from __future__ import annotations
 
 import pytest
 
-from carepulse.operators import breakdowns, explore, headline, profiling, ranking, reports, segments, shares, trends
+from carepulse.operators import (
+    breakdowns,
+    explore,
+    headline,
+    operations,
+    profiling,
+    ranking,
+    reports,
+    segments,
+    shares,
+    trends,
+)
 from carepulse.plans import analyses as A
 from tests.conftest import scale_dir
 from tests.helpers import assert_same
@@ -69,6 +80,8 @@ CASES = {
     "top_patients": (A.top_patients, reports.TOP_PATIENTS_SQL, True),
     "providers_by_volume": (A.providers_by_volume, reports.PROVIDERS_BY_VOLUME_SQL, True),
     "departments_by_billed": (A.departments_by_billed, reports.DEPARTMENTS_BY_BILLED_SQL, True),
+    "provider_monthly_workload": (A.provider_monthly_workload, operations.PROVIDER_MONTHLY_WORKLOAD_SQL, True),
+    "department_length_of_stay": (A.department_length_of_stay, operations.DEPARTMENT_LENGTH_OF_STAY_SQL, True),
 }
 
 
