@@ -23,16 +23,9 @@ FOLDER_OF = {table: folder for folder, table in model.EXTRACT_FOLDERS.items()}
 
 def typed_columns(table: str) -> list:
     """Typed output columns of ``table`` parsed from the ``fields`` array, in declared order."""
-    schema = model.SCHEMAS[table]
-    position = {name: i for i, name in enumerate(model.FILE_COLUMNS[table])}
-    columns = []
-    for field in schema.fields:
-        if field.name not in position:
-            continue
-        raw = F.col("fields")[position[field.name]]
-        parsed = parsing.room_type(raw) if field.name == "room_type" else parsing.typed(raw, field.dataType)
-        columns.append(parsed.alias(field.name))
-    return columns
+    return [
+        _typed(table, f.name).alias(f.name) for f in model.SCHEMAS[table].fields if f.name in model.FILE_COLUMNS[table]
+    ]
 
 
 def typed_lines(split: DataFrame, table: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -68,33 +61,53 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def column_violations(rows: DataFrame, table: str) -> DataFrame:
-    """NULL keys (lookups) and over-width text of one typed table, counted in one scan."""
+def column_rules(table: str) -> list[tuple[str, str, object]]:
+    """(column, rule, condition) checks of one typed table: NULL keys of lookups, over-width text."""
     rules = []
     if table != model.VISITS:
         key = model.KEYS[table]
-        rules.append((key, "null_key", F.col(key).isNull()))
+        rules.append((key, "null_key", _typed(table, key).isNull()))
     for column, width in model.WIDTHS[table].items():
-        rules.append((column, "over_width", F.length(column) > width))
-    counts = rows.agg(*[F.count_if(cond).alias(f"r{i}") for i, (_, _, cond) in enumerate(rules)])
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(table).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.lit(rule).alias("rule"),
-                F.col(f"r{i}").alias("violations"),
-            )
-            for i, (column, rule, _) in enumerate(rules)
-        ]
-    )
-    return counts.select(F.inline(entries)).where(F.col("violations") > 0)
+        rules.append((column, "over_width", F.coalesce(F.length(_typed(table, column)) > width, F.lit(False))))
+    return rules
+
+
+def _typed(table: str, column: str):
+    """The typed value of one column of ``table`` from the ``fields`` array.
+
+    ``get`` yields NULL past the end of a short line, so the value is safe to
+    compute before any field-count condition is applied.
+    """
+    position = model.FILE_COLUMNS[table].index(column)
+    dtype = model.SCHEMAS[table][column].dataType
+    raw = F.get(F.col("fields"), position)
+    return parsing.room_type(raw) if column == "room_type" else parsing.typed(raw, dtype)
 
 
 def check_columns(lines: DataFrame) -> DataFrame:
-    """Faults that would fail a typed insert: NULL keys and text longer than its column."""
-    tables = loaded_tables(lines)
-    return _union([column_violations(tables[t], t) for t in model.TABLES])
+    """Faults that would fail a typed insert: NULL keys and text longer than its column.
+
+    One pass over the delivered lines: every well-formed line is checked
+    against its own table's rules, and all counts come from one aggregation.
+    """
+    split = split_lines(lines)
+    counts, entries = [], []
+    for table in model.TABLES:
+        folder = FOLDER_OF[table]
+        belongs = (F.col("target_table") == folder) & (F.col("field_count") == len(model.FILE_COLUMNS[table]))
+        for column, rule, condition in column_rules(table):
+            name = f"c{len(counts)}"
+            counts.append(F.count_if(belongs & condition).alias(name))
+            entries.append(
+                F.struct(
+                    F.lit(table).alias("table_name"),
+                    F.lit(column).alias("column_name"),
+                    F.lit(rule).alias("rule"),
+                    F.col(name).alias("violations"),
+                )
+            )
+    totals = split.agg(*counts)
+    return totals.select(F.inline(F.array(*entries))).where(F.col("violations") > 0)
 
 
 def check_primary_keys(lines: DataFrame) -> DataFrame:
@@ -106,11 +119,13 @@ def check_primary_keys(lines: DataFrame) -> DataFrame:
     """
     split = split_lines(lines)
     tables = F.create_map(*[x for t in model.LOOKUPS for x in (F.lit(FOLDER_OF[t]), F.lit(t))])
-    widths = F.create_map(*[x for t in model.LOOKUPS for x in (F.lit(FOLDER_OF[t]), F.lit(len(model.FILE_COLUMNS[t])))])
-    rows = split.where(F.col("field_count") == F.element_at(widths, F.col("target_table")))
+    field_counts = F.create_map(
+        *[x for t in model.LOOKUPS for x in (F.lit(FOLDER_OF[t]), F.lit(len(model.FILE_COLUMNS[t])))]
+    )
+    rows = split.where(F.col("field_count") == F.element_at(field_counts, F.col("target_table")))
     keyed = rows.select(
         F.element_at(tables, F.col("target_table")).alias("table_name"),
-        parsing.integer(F.col("fields")[0], model.LONG).alias("key_value"),
+        parsing.integer(F.get(F.col("fields"), 0), model.LONG).alias("key_value"),
     )
     return (
         keyed.where(F.col("key_value").isNotNull())

@@ -55,7 +55,7 @@ def stage_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     column per expected field (NULL where the line is too short).
     """
     lines = read_csv_lines(spark, path).withColumn("fields", F.split("line", ",", -1))
-    named = [F.col("fields")[i].alias(name) for i, name in enumerate(model.FILE_COLUMNS[table])]
+    named = [F.get(F.col("fields"), i).alias(name) for i, name in enumerate(model.FILE_COLUMNS[table])]
     return lines.select("source_file", F.size("fields").alias("field_count"), "fields", *named)
 
 

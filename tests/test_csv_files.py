@@ -50,3 +50,10 @@ def test_stage_and_type_visit_files(spark, tmp_path):
     assert third.emergency_visit == "No " and third.insurance_coverage == Decimal("7.00")
     bad = csv_files.malformed_rows(staged, model.VISITS).collect()
     assert sorted(r.found_fields for r in bad) == [10, 21]
+
+
+def test_short_lines_stage_with_null_fields(spark, tmp_path):
+    write(tmp_path, "a.csv", "h1,h2\n1,2,3\n4\n")
+    staged = csv_files.stage_csv(spark, str(tmp_path / "visits"), model.VISITS).collect()
+    assert sorted(r.field_count for r in staged) == [1, 3]
+    assert all(r.room_daily_charge is None for r in staged)
