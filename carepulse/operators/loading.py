@@ -48,19 +48,6 @@ def load_visits(lines: DataFrame) -> DataFrame:
     return numbered.select("file_name", "line_no", *model.SCHEMAS[model.VISITS].fieldNames())
 
 
-def loaded_tables(lines: DataFrame) -> dict[str, DataFrame]:
-    """Every table typed from the same delivered lines (visits without ids)."""
-    split = split_lines(lines)
-    return {table: typed_lines(split, table) for table in model.TABLES}
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df)
-    return out
-
-
 def column_rules(table: str) -> list[tuple[str, str, object]]:
     """(column, rule, condition) checks of one typed table: NULL keys of lookups, over-width text."""
     rules = []
