@@ -24,8 +24,9 @@ NO_ROOM = ("n/a",)
 
 
 def strip_carriage_return(c: str | Column) -> Column:
-    """Removes one trailing carriage return (files may end lines in CRLF)."""
-    return F.regexp_replace(col(c), "\r$", "")
+    """Removes exactly one trailing carriage return (files may end lines in CRLF)."""
+    v = col(c)
+    return F.when(v.endswith("\r"), v.substr(F.lit(1), F.length(v) - 1)).otherwise(v)
 
 
 def blank_to_null(c: str | Column) -> Column:

@@ -57,3 +57,12 @@ def test_short_lines_stage_with_null_fields(spark, tmp_path):
     staged = csv_files.stage_csv(spark, str(tmp_path / "visits"), model.VISITS).collect()
     assert sorted(r.field_count for r in staged) == [1, 3]
     assert all(r.room_daily_charge is None for r in staged)
+
+
+def test_only_one_trailing_carriage_return_is_removed(spark):
+    from carepulse.functions.parsing import strip_carriage_return
+
+    # Made-up line endings for the test.
+    df = spark.createDataFrame([("a\r",), ("a\r\r",), ("a",), ("\r",), ("",)], "line string")
+    got = [r[0] for r in df.select(strip_carriage_return("line")).collect()]
+    assert got == ["a", "a\r", "a", "", ""]
