@@ -8,9 +8,12 @@ exactly one row per input partition, so broadcasting it is bounded by the
 partition count, not by the data.
 
 The position comes from ``monotonically_increasing_id``, whose low 33 bits
-count rows within a partition.  Both passes read the same deterministic input
-(a file scan or a stored table, with no shuffle in between), so a task that
-is retried after a lost executor reproduces the same ids.
+count rows within a partition.  The ids are dense and unique as long as each
+partition holds the same rows in both passes, even if a retried task reads
+them in another order (positions are then only permuted within the
+partition); Spark guarantees that for file scans, stored tables and reused
+shuffle output.  Over a file scan or stored table with no shuffle before it,
+the same row also gets the same id on every run.
 """
 
 from __future__ import annotations
