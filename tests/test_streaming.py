@@ -75,3 +75,40 @@ def test_monthly_stream_matches_batch_trend(spark, lines, tmp_path):
     g = {r.visit_month: (r.total_visits, r.total_billed, round(r.avg_satisfaction or 0, 9)) for r in got.collect()}
     w = {r.visit_month: (r.total_visits, r.total_billed, round(r.avg_satisfaction or 0, 9)) for r in want.collect()}
     assert g == w
+
+
+class SimulatedCrash(RuntimeError):
+    """Raised by the test to stop a stream right after a batch wrote its output."""
+
+
+def test_batch_replayed_after_a_crash_is_not_counted_twice(spark, lines, tmp_path):
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    lines.repartition(4, "file_name").write.parquet(f"{landing}/all")
+    write = visit_stream.visit_batch_writer(f"{work}/visits", f"{work}/quarantine")
+    crashed = []
+
+    def crash_once_after_writing(batch, batch_id):
+        write(batch, batch_id)
+        if batch_id == 1 and not crashed:
+            crashed.append(batch_id)
+            raise SimulatedCrash("stopped after writing, before the batch was committed")
+
+    def run(fn):
+        stream = visit_stream.delivered_line_stream(spark, landing, files_per_batch=1)
+        query = (
+            stream.writeStream.foreachBatch(fn)
+            .option("checkpointLocation", f"{work}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+
+    with pytest.raises(Exception):
+        run(crash_once_after_writing)
+    assert crashed == [1]
+    run(write)
+    got = visit_stream.read_ingested_visits(spark, f"{work}/visits")
+    want = loading.load_visits(lines)
+    assert got.count() == want.count()
+    assert got.select("file_name", "line_no").distinct().count() == got.count()
+    assert got.select("visit_id").distinct().count() == got.count()
