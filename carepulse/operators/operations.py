@@ -1,13 +1,15 @@
-"""Operational views: provider workload per month, and length of stay per department.
+"""Operational views: provider workload per month, length of stay and 30-day readmissions.
 
-Both aggregate visits per foreign key first (map-side combined, so a busy
-provider or department never funnels raw visit rows into one task) and only
-then meet the lookup table for names.
+The workload and stay views aggregate visits per foreign key first (map-side
+combined, so a busy provider or department never funnels raw visit rows into
+one task) and only then meet the lookup table for names.  Readmissions need
+each patient's visits in date order; they are ordered within short day
+buckets per patient so no patient's whole history has to sit in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions import measures as M
@@ -86,6 +88,74 @@ def department_length_of_stay(wh: Warehouse) -> DataFrame:
     ).orderBy(F.col("stays").desc(), F.col("department").asc_nulls_first())
 
 
+READMISSION_DAYS = 30
+
+
+def readmission_flags(wh: Warehouse, days: int = READMISSION_DAYS) -> DataFrame:
+    """Dated visits with ``readmitted``: 1 to ``days`` days after a discharge of the same patient.
+
+    A discharge is any visit of the patient with both admission and discharge
+    dates.  Rows are ordered per patient within ``days``-wide day buckets, so
+    a patient with very many visits is spread over many buckets instead of
+    one task; a qualifying discharge is either earlier in the visit's own
+    bucket (a running maximum) or in the bucket before (a per-bucket maximum
+    joined on the bucket key), since anything older is more than ``days`` back.
+    Visits without a patient id are never readmissions and skip the ordering.
+    """
+    dated = wh.visits.where(F.col("date_of_visit").isNotNull())
+    day = F.datediff(F.col("date_of_visit"), F.lit("1970-01-01").cast("date"))
+    discharge_day = F.datediff(F.col("discharge_date"), F.lit("1970-01-01").cast("date"))
+    known = dated.where(F.col("patient_id").isNotNull()).select(
+        "patient_id", "department_id", "date_of_visit", day.alias("t"), F.lit(1).alias("kind")
+    )
+    discharged = wh.visits.where(
+        F.col("patient_id").isNotNull() & F.col("admitted_date").isNotNull() & F.col("discharge_date").isNotNull()
+    ).select(
+        "patient_id",
+        F.lit(None).cast("long").alias("department_id"),
+        F.lit(None).cast("date").alias("date_of_visit"),
+        discharge_day.alias("t"),
+        F.lit(0).alias("kind"),
+    )
+    events = known.unionByName(discharged).withColumn("bucket", F.floor(F.col("t") / days))
+    earlier = Window.partitionBy("patient_id", "bucket").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
+    in_bucket = events.withColumn("latest_in_bucket", F.max(F.when(F.col("kind") == 0, F.col("t"))).over(earlier))
+    previous = discharged.groupBy("patient_id", (F.floor(F.col("t") / days) + 1).alias("bucket")).agg(
+        F.max("t").alias("latest_before_bucket")
+    )
+    visits = in_bucket.where(F.col("kind") == 1).join(previous, on=["patient_id", "bucket"], how="left")
+    latest = F.greatest("latest_in_bucket", "latest_before_bucket")
+    gap = F.col("t") - latest
+    flagged = visits.select(
+        "department_id", "date_of_visit", F.coalesce(gap.between(1, days), F.lit(False)).alias("readmitted")
+    )
+    anonymous = dated.where(F.col("patient_id").isNull()).select(
+        "department_id", "date_of_visit", F.lit(False).alias("readmitted")
+    )
+    return flagged.unionByName(anonymous)
+
+
+def readmissions_30d(wh: Warehouse, days: int = READMISSION_DAYS) -> DataFrame:
+    """Dated visits, readmissions within ``days`` days of a discharge, and their rate, per month and department."""
+    flags = readmission_flags(wh, days)
+    per_id = flags.groupBy(M.first_of_month("date_of_visit").alias("visit_month"), "department_id").agg(
+        F.count(F.lit(1)).alias("total_visits"), M.count_if(F.col("readmitted")).alias("readmissions")
+    )
+    names = wh.departments.select("department_id", "department")
+    per_name = (
+        per_id.join(names, on="department_id", how="left")
+        .groupBy("visit_month", "department")
+        .agg(F.sum("total_visits").alias("total_visits"), F.sum("readmissions").alias("readmissions"))
+    )
+    return per_name.select(
+        "visit_month",
+        "department",
+        "total_visits",
+        "readmissions",
+        M.percent("readmissions", "total_visits", 1).alias("readmission_pct"),
+    ).orderBy("visit_month", F.col("department").asc_nulls_first())
+
+
 # Reference SQL (DuckDB) stating what each operational view returns.
 PROVIDER_MONTHLY_WORKLOAD_SQL = """
 WITH m AS (
@@ -113,3 +183,26 @@ WHERE v.admitted_date IS NOT NULL AND v.discharge_date IS NOT NULL
 GROUP BY d.department
 ORDER BY stays DESC, d.department ASC NULLS FIRST
 """
+
+READMISSIONS_30D_SQL = """
+WITH v AS (
+  SELECT visit_id, patient_id, department_id, date_of_visit FROM visits WHERE date_of_visit IS NOT NULL
+), d AS (
+  SELECT patient_id, discharge_date FROM visits
+  WHERE patient_id IS NOT NULL AND admitted_date IS NOT NULL AND discharge_date IS NOT NULL
+), f AS (
+  SELECT v.*, EXISTS (
+    SELECT 1 FROM d WHERE d.patient_id = v.patient_id
+      AND v.date_of_visit - d.discharge_date BETWEEN 1 AND 30
+  ) AS readmitted FROM v
+), g AS (
+  SELECT date_trunc('month', f.date_of_visit)::DATE AS visit_month, x.department,
+         count(*) AS total_visits, count(*) FILTER (WHERE readmitted) AS readmissions
+  FROM f LEFT JOIN departments x ON f.department_id = x.department_id
+  GROUP BY 1, 2
+)
+SELECT visit_month, department, total_visits::BIGINT AS total_visits, readmissions::BIGINT AS readmissions,
+       (((2000 * readmissions::HUGEINT + total_visits) // (2 * total_visits))::DECIMAL(38,0) / 10)::DECIMAL(5,1)
+         AS readmission_pct
+FROM g ORDER BY visit_month, department ASC NULLS FIRST
+"""

@@ -101,6 +101,7 @@ orphan_references = _on(profiling.orphan_references)
 
 provider_monthly_workload = _on(operations.provider_monthly_workload)
 department_length_of_stay = _on(operations.department_length_of_stay)
+readmissions_30d = _on(operations.readmissions_30d)
 
 approx_patients_seen = _on(approximate.approx_patients_seen)
 approx_monthly_patients = _on(approximate.approx_monthly_patients)

@@ -82,6 +82,7 @@ CASES = {
     "departments_by_billed": (A.departments_by_billed, reports.DEPARTMENTS_BY_BILLED_SQL, True),
     "provider_monthly_workload": (A.provider_monthly_workload, operations.PROVIDER_MONTHLY_WORKLOAD_SQL, True),
     "department_length_of_stay": (A.department_length_of_stay, operations.DEPARTMENT_LENGTH_OF_STAY_SQL, True),
+    "readmissions_30d": (A.readmissions_30d, operations.READMISSIONS_30D_SQL, True),
 }
 
 

@@ -47,3 +47,33 @@ def test_published_build_is_the_newest_commit_and_ids_are_dense(spark, tmp_path)
         key = df.columns[0]
         assert df.where(F.col(key).isNull()).count() == 0
         assert df.groupBy(key).count().where("count > 1").count() == 0
+
+
+def test_a_stopped_build_is_invisible_and_a_rerun_gives_the_same_tables(spark, tmp_path, monkeypatch):
+    root = scale_dir("sf0.001")
+    target = str(tmp_path / "wh")
+    lines = spark.read.parquet(f"{root}/extract_lines.parquet")
+    warehouse_build.build_warehouse(spark, lines, target)
+    first_version = warehouse_build.latest_version(spark, target)
+    first = warehouse_build.open_published(spark, target)
+
+    real = warehouse_build.dispositions
+
+    def stop_at_insurers(lines_, table):
+        if table == "insurers":
+            raise RuntimeError("build stopped")
+        return real(lines_, table)
+
+    monkeypatch.setattr(warehouse_build, "dispositions", stop_at_insurers)
+    with pytest.raises(RuntimeError):
+        warehouse_build.build_warehouse(spark, lines, target)
+    assert warehouse_build.latest_version(spark, target) == first_version
+
+    monkeypatch.setattr(warehouse_build, "dispositions", real)
+    warehouse_build.build_warehouse(spark, lines, target)
+    assert warehouse_build.latest_version(spark, target) != first_version
+    again = warehouse_build.open_published(spark, target)
+    for table in ("visits", "patients", "insurers"):
+        a, b = first.table(table), again.table(table)
+        assert a.count() == b.count()
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from carepulse.operators import breakdowns, headline, profiling, ranking, reports, segments, trends
+from carepulse.operators import breakdowns, headline, operations, profiling, ranking, reports, segments, trends
 from carepulse.operators.ids import with_dense_ids
 from carepulse.plans import analyses as A
 from tests.conftest import scale_dir
@@ -47,6 +47,7 @@ CASES = [
     (A.report_providers, reports.REPORT_PROVIDERS_SQL, False),
     (A.report_departments, reports.REPORT_DEPARTMENTS_SQL, False),
     (A.orphan_references, profiling.ORPHAN_REFERENCES_SQL, False),
+    (A.readmissions_30d, operations.READMISSIONS_30D_SQL, True),
 ]
 
 
