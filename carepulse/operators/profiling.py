@@ -93,8 +93,8 @@ def reference_counts(referring: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def orphan_references(wh: Warehouse) -> DataFrame:
-    """NULL rows, dangling rows and distinct dangling values of every reference of the star."""
+def _checked_references(wh: Warehouse) -> DataFrame:
+    """Rows per referenced value of every reference, flagged ``hit`` when the target has the key."""
     counts = []
     for table in dict.fromkeys(t for t, _, _ in REFERENCES):
         columns = [c for t, c, _ in REFERENCES if t == table]
@@ -106,7 +106,20 @@ def orphan_references(wh: Warehouse) -> DataFrame:
         for table, column, target in REFERENCES
     ]
     known = _union(keys).distinct().withColumn("hit", F.lit(True))
-    checked = _union(counts).join(known, on=["table_name", "column_name", "ref"], how="left")
+    return _union(counts).join(known, on=["table_name", "column_name", "ref"], how="left")
+
+
+def orphan_reference_values(wh: Warehouse) -> DataFrame:
+    """Every dangling reference value with the number of referring rows, most frequent first."""
+    dangling = _checked_references(wh).where(F.col("ref").isNotNull() & F.col("hit").isNull())
+    return dangling.select(
+        "table_name", "column_name", F.col("ref").alias("value"), F.col("n").alias("rows")
+    ).orderBy(F.col("rows").desc(), "table_name", "column_name", "value")
+
+
+def orphan_references(wh: Warehouse) -> DataFrame:
+    """NULL rows, dangling rows and distinct dangling values of every reference of the star."""
+    checked = _checked_references(wh)
     dangling = F.col("ref").isNotNull() & F.col("hit").isNull()
     return checked.groupBy("table_name", "column_name").agg(
         F.coalesce(F.sum(F.when(F.col("ref").isNull(), F.col("n"))), F.lit(0)).alias("null_rows"),
@@ -182,6 +195,17 @@ FROM {t} r"""
     for t, c, x in REFERENCES
 )
 
+ORPHAN_REFERENCE_VALUES_SQL = (
+    "SELECT * FROM ("
+    + " UNION ALL ".join(
+        f"""SELECT '{t}' AS table_name, '{c}' AS column_name, r.{c}::BIGINT AS value, count(*)::BIGINT AS rows
+FROM {t} r WHERE r.{c} IS NOT NULL AND r.{c} NOT IN (SELECT {model.KEYS[x]} FROM {x} WHERE {model.KEYS[x]} IS NOT NULL)
+GROUP BY r.{c}"""
+        for t, c, x in REFERENCES
+    )
+    + ") ORDER BY rows DESC, table_name, column_name, value"
+)
+
 CHECK_VISIT_DOMAINS_SQL = """
 SELECT 'service_type' AS column_name, service_type AS value, count(*)::BIGINT AS rows FROM visits
 WHERE service_type NOT IN ('Outpatient', 'Inpatient', 'Emergency') GROUP BY service_type

@@ -98,6 +98,7 @@ load_row_counts = _on(profiling.load_row_counts)
 profile_visit_columns = _on(profiling.profile_visit_columns)
 profile_patient_columns = _on(profiling.profile_patient_columns)
 orphan_references = _on(profiling.orphan_references)
+orphan_reference_values = _on(profiling.orphan_reference_values)
 
 provider_monthly_workload = _on(operations.provider_monthly_workload)
 department_length_of_stay = _on(operations.department_length_of_stay)

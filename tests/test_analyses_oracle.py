@@ -83,6 +83,7 @@ CASES = {
     "provider_monthly_workload": (A.provider_monthly_workload, operations.PROVIDER_MONTHLY_WORKLOAD_SQL, True),
     "department_length_of_stay": (A.department_length_of_stay, operations.DEPARTMENT_LENGTH_OF_STAY_SQL, True),
     "readmissions_30d": (A.readmissions_30d, operations.READMISSIONS_30D_SQL, True),
+    "orphan_reference_values": (A.orphan_reference_values, profiling.ORPHAN_REFERENCE_VALUES_SQL, True),
 }
 
 
