@@ -101,8 +101,13 @@ def steps(as_of: dt.date | None = None) -> list[Step]:
 def run_eda(
     spark: SparkSession, wh: Warehouse, out: str, as_of: dt.date | None = None, parallel_jobs: int = 4
 ) -> DataFrame:
-    """Writes every result under ``out/<name>.parquet``; returns (stage, result_name, rows, path)."""
+    """Writes every result under ``out/<name>.parquet``; returns (stage, result_name, rows, path).
+
+    The three reports are also defined as session views, so they can be
+    queried by name after the batch.
+    """
     plan = steps(as_of)
+    reports.register_reports(spark, wh, as_of)
 
     def write(step: Step) -> None:
         _, name, analysis = step

@@ -38,3 +38,5 @@ def test_batch_writes_every_result(spark, tmp_path):
     assert {r.result_name for r in manifest} == {name for _, name, _ in eda.steps()}
     assert all(r.rows >= 0 for r in manifest)
     assert {r.result_name: r.rows for r in manifest}["kpi_summary"] == 7
+    for view in ("report_patients", "report_providers", "report_departments"):
+        assert spark.table(view).count() > 0
