@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions import measures as M
+from carepulse.functions.lookup import lookup_join
 from carepulse.operators.rollup import Hop, measure_by, measure_through
 from carepulse.sources.warehouse import Warehouse
 
@@ -28,11 +29,11 @@ def patient_hop(wh: Warehouse, *carry: str) -> Hop:
 def place_hop(wh: Warehouse, *carry: str) -> Hop:
     """Visits to the city and region of their patient, in one hop.
 
-    Patients are joined to cities first (cities are a small lookup that
-    Spark broadcasts into the patient scan), so visits aggregated per patient
-    meet one patient-to-place table instead of two lookups in turn.
+    Patients are joined to cities first (broadcast when the city table is
+    provably small), so visits aggregated per patient meet one
+    patient-to-place table instead of two lookups in turn.
     """
-    places = wh.patients.select("patient_id", "city_id").join(wh.cities, on="city_id", how="left")
+    places = lookup_join(wh.patients.select("patient_id", "city_id"), wh.cities, "city_id")
     return Hop("patient_id", places, tuple(carry))
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.functions import measures as M
-from carepulse.functions.lookup import small_side
+from carepulse.functions.lookup import lookup_join
 from carepulse.sources.warehouse import Warehouse
 
 HOLD_OUT_EVERY = 5
@@ -55,9 +55,9 @@ def is_held_out(visit_id: str = "visit_id"):
 
 def features(wh: Warehouse) -> DataFrame:
     """Model inputs per visit: normalised categories and numbers with missing-value flags."""
-    insurers = small_side(wh.insurers.select("insurance_id", F.col("insurance_provider").alias("insurer_name")))
-    departments = small_side(wh.departments.select("department_id", F.col("department").alias("department_name")))
-    v = labelled(wh.visits).join(insurers, "insurance_id", "left").join(departments, "department_id", "left")
+    insurers = wh.insurers.select("insurance_id", F.col("insurance_provider").alias("insurer_name"))
+    departments = wh.departments.select("department_id", F.col("department").alias("department_name"))
+    v = lookup_join(lookup_join(labelled(wh.visits), insurers, "insurance_id"), departments, "department_id")
 
     def category(c):
         text = F.lower(F.trim(c.cast("string")))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from carepulse.functions import bands
 from carepulse.functions import measures as M
-from carepulse.functions.lookup import small_side
+from carepulse.functions.lookup import lookup_join
 from carepulse.operators.rollup import PARTIALS
 from carepulse.operators.shares import share_of_total
 from carepulse.sources.warehouse import Warehouse
@@ -118,8 +118,7 @@ def report_providers(wh: Warehouse) -> DataFrame:
 def report_departments(wh: Warehouse, lookup_max_rows: int = 100_000) -> DataFrame:
     """Demand, value, quality, payment risk and share of billing per department row."""
     lookup = wh.departments.select(F.col("department_id").alias("dept_key"), F.col("department").alias("dept_name"))
-    v = wh.visits
-    joined = v.join(small_side(lookup, lookup_max_rows), v["department_id"] == F.col("dept_key"), "left")
+    joined = lookup_join(wh.visits, lookup, "department_id", "dept_key", lookup_max_rows)
     cost = M.visit_cost()
     per_department = joined.groupBy(F.col("dept_key").alias("department_id"), F.col("dept_name").alias("department")).agg(
         F.count(F.lit(1)).alias("total_visits"),
