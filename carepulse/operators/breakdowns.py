@@ -19,7 +19,7 @@ from carepulse.sources.warehouse import Warehouse
 
 def by_lookup(wh: Warehouse, key: str, lookup: str, label: str, outputs: list[str]) -> DataFrame:
     """Visit measures per ``label`` of the lookup table reached by the visit column ``key``."""
-    return measure_through(wh.visits, [Hop(key, wh.table(lookup), (label,))], outputs)
+    return measure_through(wh, [Hop(key, wh.table(lookup), (label,))], outputs)
 
 
 def patient_hop(wh: Warehouse, *carry: str) -> Hop:
@@ -57,21 +57,21 @@ def by_procedure(wh: Warehouse) -> DataFrame:
 
 
 def by_service_type(wh: Warehouse) -> DataFrame:
-    df = measure_by(wh.visits, ["service_type"], ["total_visits", "total_billed", "avg_satisfaction"])
+    df = measure_by(wh, ["service_type"], ["total_visits", "total_billed", "avg_satisfaction"])
     return df.orderBy(*_desc("total_visits", "service_type"))
 
 
 def by_region(wh: Warehouse) -> DataFrame:
-    df = measure_through(wh.visits, [place_hop(wh, "region")], ["total_visits", "total_billed"])
+    df = measure_through(wh, [place_hop(wh, "region")], ["total_visits", "total_billed"])
     return df.orderBy(*_desc("total_billed", "region"))
 
 
 def by_gender(wh: Warehouse) -> DataFrame:
-    return measure_through(wh.visits, [patient_hop(wh, "gender")], ["total_visits"])
+    return measure_through(wh, [patient_hop(wh, "gender")], ["total_visits"])
 
 
 def by_race(wh: Warehouse) -> DataFrame:
-    df = measure_through(wh.visits, [patient_hop(wh, "race")], ["total_visits"])
+    df = measure_through(wh, [patient_hop(wh, "race")], ["total_visits"])
     return df.orderBy(*_desc("total_visits", "race"))
 
 
@@ -83,13 +83,13 @@ def by_insurer(wh: Warehouse) -> DataFrame:
 
 
 def by_referral_source(wh: Warehouse) -> DataFrame:
-    df = measure_by(wh.visits, ["referral_source"], ["total_visits"])
+    df = measure_by(wh, ["referral_source"], ["total_visits"])
     return df.orderBy(*_desc("total_visits", "referral_source"))
 
 
 def payment_status_share(wh: Warehouse) -> DataFrame:
     """Visits per recorded payment status with a one-decimal percentage share."""
-    counts = measure_by(wh.visits, ["payment_status"], ["total_visits"])
+    counts = measure_by(wh, ["payment_status"], ["total_visits"])
     whole = F.sum("total_visits").over(Window.partitionBy())
     return counts.select("payment_status", "total_visits", M.percent_text("total_visits", whole, 1).alias("share"))
 

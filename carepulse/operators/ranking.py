@@ -53,7 +53,7 @@ def provider_hop(wh: Warehouse, *carry: str) -> Hop:
 def provider_league(wh: Warehouse) -> DataFrame:
     """Per provider name (namesakes merged): visits, billed, mean score, emergency rate."""
     df = measure_through(
-        wh.visits,
+        wh,
         [provider_hop(wh, "provider_name")],
         ["total_visits", "total_billed", "avg_satisfaction", "emergency_pct"],
     )
@@ -61,7 +61,7 @@ def provider_league(wh: Warehouse) -> DataFrame:
 
 
 def _provider_scores(wh: Warehouse, min_visits: int) -> DataFrame:
-    scores = measure_through(wh.visits, [provider_hop(wh, "provider_name")], ["total_visits", "avg_sat"])
+    scores = measure_through(wh, [provider_hop(wh, "provider_name")], ["total_visits", "avg_sat"])
     return scores.where(F.col("total_visits") >= min_visits)
 
 
@@ -79,7 +79,7 @@ def worst_provider(wh: Warehouse, min_visits: int = 100) -> DataFrame:
 
 def top_cities(wh: Warehouse, n: int = 10) -> DataFrame:
     """The n (city, region) pairs whose patients have the most visits."""
-    pairs = measure_through(wh.visits, [place_hop(wh, "city", "region")], ["total_visits"])
+    pairs = measure_through(wh, [place_hop(wh, "city", "region")], ["total_visits"])
     return top_n(pairs, n, F.col("total_visits").desc_nulls_last(), ["city", "region"])
 
 

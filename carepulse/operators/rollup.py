@@ -15,13 +15,15 @@ per key instead of to every visit.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carepulse.functions import bands
 from carepulse.functions import measures as M
+from carepulse.sources.warehouse import Warehouse
 
 # Additive partial aggregates over visit rows, by name.
 PARTIALS: dict[str, callable] = {
@@ -76,12 +78,66 @@ def finish(df: DataFrame, keys: Sequence[str], outputs: Sequence[str]) -> DataFr
     return df.select(*keys, *[OUTPUTS[o].column(o) for o in outputs])
 
 
+# Single grouping keys whose partials can be computed once for many analyses:
+# the foreign keys, recorded visit values, and derived keys by name.
+SHARED_KEYS: dict[str, callable] = {
+    "department_id": lambda: F.col("department_id"),
+    "diagnosis_id": lambda: F.col("diagnosis_id"),
+    "procedure_id": lambda: F.col("procedure_id"),
+    "insurance_id": lambda: F.col("insurance_id"),
+    "provider_id": lambda: F.col("provider_id"),
+    "patient_id": lambda: F.col("patient_id"),
+    "service_type": lambda: F.col("service_type"),
+    "referral_source": lambda: F.col("referral_source"),
+    "payment_status": lambda: F.col("payment_status"),
+    "cost_band": lambda: bands.cost_band(M.visit_cost()),
+}
+
+
+def shared_partials(visits: DataFrame, keys: Sequence[str] = tuple(SHARED_KEYS)) -> DataFrame:
+    """Every partial aggregate of visits for each single key in ``keys``, from one scan.
+
+    Grouping sets expand each visit once per key and combine map-side, so a
+    batch of analyses reads the visit table once instead of once per
+    analysis.  ``_set`` names the key a row belongs to.
+    """
+    rows = visits.withColumns({k: SHARED_KEYS[k]() for k in keys})
+    flags = [F.grouping(k).alias(f"_g_{k}") for k in keys]
+    grouped = rows.groupingSets([[k] for k in keys], *keys).agg(*[PARTIALS[p]().alias(p) for p in PARTIALS], *flags)
+    label = None
+    for k in keys:
+        label = F.when(F.col(f"_g_{k}") == 0, k) if label is None else label.when(F.col(f"_g_{k}") == 0, k)
+    return grouped.withColumn("_set", label).drop(*[f"_g_{k}" for k in keys])
+
+
+def split_shared(table: DataFrame, keys: Sequence[str] = tuple(SHARED_KEYS)) -> dict[str, DataFrame]:
+    """Per-key partial tables from a stored ``shared_partials`` result."""
+    return {k: table.where(F.col("_set") == k).select(k, *PARTIALS) for k in keys}
+
+
+def _source(data: DataFrame | Warehouse) -> tuple[DataFrame, Mapping[str, DataFrame]]:
+    if isinstance(data, Warehouse):
+        return data.visits, data.visit_partials or {}
+    return data, {}
+
+
 def partials_by(
-    visits: DataFrame, keys: Sequence[str], outputs: Sequence[str], derived: dict[str, Column] | None = None
+    data: DataFrame | Warehouse,
+    keys: Sequence[str],
+    outputs: Sequence[str],
+    derived: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Partial aggregates of visits grouped by visit columns (or ``derived`` ones)."""
+    """Partial aggregates of visits grouped by visit columns (or ``derived`` ones).
+
+    Given a ``Warehouse`` with shared partials for the single key asked for,
+    they are read instead of scanning the visits again.
+    """
+    visits, shared = _source(data)
+    parts = _partials(outputs)
+    if len(keys) == 1 and keys[0] in shared and (not derived or set(derived) == {keys[0]}):
+        return shared[keys[0]].select(keys[0], *parts)
     rows = visits.withColumns(derived) if derived else visits
-    return rows.groupBy(*keys).agg(*[PARTIALS[p]().alias(p) for p in _partials(outputs)])
+    return rows.groupBy(*keys).agg(*[PARTIALS[p]().alias(p) for p in parts])
 
 
 def regroup(
@@ -93,10 +149,13 @@ def regroup(
 
 
 def measure_by(
-    visits: DataFrame, keys: Sequence[str], outputs: Sequence[str], derived: dict[str, Column] | None = None
+    data: DataFrame | Warehouse,
+    keys: Sequence[str],
+    outputs: Sequence[str],
+    derived: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Group visits by visit columns (or ``derived`` ones) and compute the named outputs."""
-    return finish(partials_by(visits, keys, outputs, derived), list(keys), outputs)
+    return finish(partials_by(data, keys, outputs, derived), list(keys), outputs)
 
 
 def measure_all(visits: DataFrame, outputs: Sequence[str]) -> DataFrame:
@@ -131,7 +190,7 @@ class Hop:
         return out.withColumns(filled).drop("_matched")
 
 
-def partials_through(visits: DataFrame, hops: Sequence[Hop], outputs: Sequence[str]) -> DataFrame:
+def partials_through(data: DataFrame | Warehouse, hops: Sequence[Hop], outputs: Sequence[str]) -> DataFrame:
     """Partial aggregates of visits grouped by attributes reached through lookup joins.
 
     ``hops[0].key`` is a visit column; each hop's ``carry`` columns key the
@@ -139,12 +198,12 @@ def partials_through(visits: DataFrame, hops: Sequence[Hop], outputs: Sequence[s
     Lookup keys are expected to be unique; duplicates multiply partial rows
     exactly as a left join would multiply visit rows.
     """
-    rows = partials_by(visits, [hops[0].key], outputs)
+    rows = partials_by(data, [hops[0].key], outputs)
     for hop in hops:
         rows = regroup(hop.joined(rows), list(hop.carry), outputs)
     return rows
 
 
-def measure_through(visits: DataFrame, hops: Sequence[Hop], outputs: Sequence[str]) -> DataFrame:
+def measure_through(data: DataFrame | Warehouse, hops: Sequence[Hop], outputs: Sequence[str]) -> DataFrame:
     """Visit measures per attribute reached through one or more lookup joins."""
-    return finish(partials_through(visits, hops, outputs), list(hops[-1].carry), outputs)
+    return finish(partials_through(data, hops, outputs), list(hops[-1].carry), outputs)

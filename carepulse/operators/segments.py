@@ -14,7 +14,7 @@ from carepulse.sources.warehouse import Warehouse
 def cost_bands(wh: Warehouse) -> DataFrame:
     """Visits per cost band; a NULL cost falls in the top band; empty bands have no row."""
     return measure_by(
-        wh.visits, ["cost_band"], ["visit_count"], derived={"cost_band": bands.cost_band(M.visit_cost())}
+        wh, ["cost_band"], ["visit_count"], derived={"cost_band": bands.cost_band(M.visit_cost())}
     ).orderBy("cost_band")
 
 
@@ -43,7 +43,7 @@ def age_groups(wh: Warehouse) -> DataFrame:
     outputs = ["total_visits", "avg_visit_cost", "avg_satisfaction"]
     banded = wh.patients.select("patient_id", bands.age_group("age").alias("age_group"))
     hop = Hop("patient_id", banded, ("age_group",), unmatched={"age_group": bands.age_group(F.lit(None))})
-    by_band = partials_through(wh.visits, [hop], outputs)
+    by_band = partials_through(wh, [hop], outputs)
     return finish(by_band, ["age_group"], outputs).orderBy("age_group")
 
 

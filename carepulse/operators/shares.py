@@ -59,7 +59,7 @@ def department_share(wh: Warehouse) -> DataFrame:
 
 
 def service_type_share(wh: Warehouse) -> DataFrame:
-    counts = measure_by(wh.visits, ["service_type"], ["total_visits"])
+    counts = measure_by(wh, ["service_type"], ["total_visits"])
     rows = share_of_total(counts, "total_visits", None, "pct_of_visits", 2)
     return rows.orderBy(F.col("total_visits").desc_nulls_last(), F.col("service_type").asc_nulls_first())
 

@@ -8,6 +8,13 @@ example reads.  Each
 result is written as its own Parquet table; the writes are submitted from a
 small thread pool so that many small Spark jobs share the cluster instead of
 running one after another.
+
+Before the analyses run, the visit table is read once to compute the partial
+aggregates of every single grouping key the breakdowns start from (grouping
+sets, combined map-side), and that small table is written; the breakdowns,
+rankings, shares and segments then read it instead of scanning the visits
+again, so the batch reads the fact table a handful of times rather than once
+per analysis.
 """
 
 from __future__ import annotations
@@ -21,6 +28,7 @@ from pyspark.sql import functions as F
 
 from carepulse.operators import (
     breakdowns,
+    rollup,
     explore,
     headline,
     profiling,
@@ -108,6 +116,8 @@ def run_eda(
     """
     plan = steps(as_of)
     reports.register_reports(spark, wh, as_of)
+    rollup.shared_partials(wh.visits).write.parquet(f"{out}/_shared_partials")
+    wh = wh.with_visit_partials(rollup.split_shared(spark.read.parquet(f"{out}/_shared_partials")))
 
     def write(step: Step) -> None:
         _, name, analysis = step

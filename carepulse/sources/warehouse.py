@@ -6,6 +6,7 @@ inferred and column pruning and filter pushdown reach the scan.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +35,17 @@ class Warehouse:
     procedures: DataFrame
     insurers: DataFrame
     cities: DataFrame
+    # Optional per-key partial aggregates of visits computed once and shared
+    # by many analyses (see ``operators.rollup.shared_partials``).
+    visit_partials: Mapping[str, DataFrame] | None = None
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def with_visit_partials(self, partials: Mapping[str, DataFrame]) -> "Warehouse":
+        """The same tables, with shared per-key partial aggregates of visits attached."""
+        return Warehouse(**{**{n: self.table(n) for n in model.TABLES}, "visit_partials": partials})
+
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in model.TABLES}
 

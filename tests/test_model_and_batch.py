@@ -40,3 +40,28 @@ def test_batch_writes_every_result(spark, tmp_path):
     assert {r.result_name: r.rows for r in manifest}["kpi_summary"] == 7
     for view in ("report_patients", "report_providers", "report_departments"):
         assert spark.table(view).count() > 0
+
+
+def test_shared_partials_give_the_same_results(spark, tmp_path):
+    from carepulse.operators import rollup
+
+    wh = open_warehouse(spark, scale_dir("odd"))
+    path = str(tmp_path / "shared")
+    rollup.shared_partials(wh.visits).write.parquet(path)
+    shared = wh.with_visit_partials(rollup.split_shared(spark.read.parquet(path)))
+    for _, name, analysis in eda.steps():
+        direct = sorted(map(tuple, analysis(wh).collect()), key=str)
+        reused = sorted(map(tuple, analysis(shared).collect()), key=str)
+        assert direct == reused, name
+
+
+def test_breakdowns_read_the_shared_partials_instead_of_visits(spark, tmp_path):
+    from carepulse.operators import breakdowns, rollup
+
+    wh = open_warehouse(spark, scale_dir("sf0.001"))
+    path = str(tmp_path / "shared")
+    rollup.shared_partials(wh.visits).write.parquet(path)
+    shared = wh.with_visit_partials(rollup.split_shared(spark.read.parquet(path)))
+    for analysis in (breakdowns.by_department, breakdowns.by_region, breakdowns.payment_status_share):
+        text = analysis(shared)._jdf.queryExecution().executedPlan().toString()
+        assert "IsNotNull(_set)" in text and "visits.parquet" not in text
