@@ -38,11 +38,11 @@ def admission_window(wh: Warehouse) -> DataFrame:
 
 
 def total_billed(wh: Warehouse) -> DataFrame:
-    return measure_all(wh.visits, ["total_billed"])
+    return measure_all(wh, ["total_billed"])
 
 
 def total_visits(wh: Warehouse) -> DataFrame:
-    return measure_all(wh.visits, ["total_visits"])
+    return measure_all(wh, ["total_visits"])
 
 
 def total_patients_seen(wh: Warehouse) -> DataFrame:
@@ -51,11 +51,11 @@ def total_patients_seen(wh: Warehouse) -> DataFrame:
 
 
 def avg_visit_cost(wh: Warehouse) -> DataFrame:
-    return measure_all(wh.visits, ["avg_visit_cost"])
+    return measure_all(wh, ["avg_visit_cost"])
 
 
 def avg_satisfaction(wh: Warehouse) -> DataFrame:
-    return measure_all(wh.visits, ["avg_satisfaction"])
+    return measure_all(wh, ["avg_satisfaction"])
 
 
 def avg_length_of_stay(wh: Warehouse) -> DataFrame:

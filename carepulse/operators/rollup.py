@@ -39,6 +39,10 @@ PARTIALS: dict[str, callable] = {
 }
 
 
+# Partials that are counts: zero, not NULL, over no rows.
+COUNTS = {"visits", "costed", "scored", "emergencies", "pending", "covered"}
+
+
 @dataclass(frozen=True)
 class Output:
     """A result column computed from merged partial aggregates."""
@@ -91,6 +95,8 @@ SHARED_KEYS: dict[str, callable] = {
     "referral_source": lambda: F.col("referral_source"),
     "payment_status": lambda: F.col("payment_status"),
     "cost_band": lambda: bands.cost_band(M.visit_cost()),
+    "visit_month": lambda: M.first_of_month("date_of_visit"),
+    "month_no": lambda: F.month("date_of_visit"),
 }
 
 
@@ -158,9 +164,16 @@ def measure_by(
     return finish(partials_by(data, keys, outputs, derived), list(keys), outputs)
 
 
-def measure_all(visits: DataFrame, outputs: Sequence[str]) -> DataFrame:
-    """One row of outputs over all visits."""
-    return finish(visits.agg(*[PARTIALS[p]().alias(p) for p in _partials(outputs)]), [], outputs)
+def measure_all(data: DataFrame | Warehouse, outputs: Sequence[str]) -> DataFrame:
+    """One row of outputs over all visits (summed from shared per-key partials when attached)."""
+    visits, shared = _source(data)
+    parts = _partials(outputs)
+    if shared:
+        any_key = next(iter(shared.values()))
+        return finish(any_key.agg(*[F.sum(p).alias(p) for p in parts]).select(
+            *[F.coalesce(F.col(p), F.lit(0)).alias(p) if p in COUNTS else F.col(p) for p in parts]
+        ), [], outputs)
+    return finish(visits.agg(*[PARTIALS[p]().alias(p) for p in parts]), [], outputs)
 
 
 @dataclass(frozen=True)

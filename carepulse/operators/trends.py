@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions import measures as M
-from carepulse.operators.rollup import PARTIALS, measure_by
+from carepulse.operators.rollup import PARTIALS, measure_by, partials_by
 from carepulse.sources.warehouse import Warehouse
 
 
@@ -20,6 +20,11 @@ def dated(wh: Warehouse) -> DataFrame:
     return wh.visits.where(F.col("date_of_visit").isNotNull())
 
 
+def _month_source(wh: Warehouse) -> DataFrame | Warehouse:
+    """Shared partials when a batch attached them; otherwise dated visits, filtered at the scan."""
+    return wh if wh.visit_partials else dated(wh)
+
+
 def yearly_trend(wh: Warehouse) -> DataFrame:
     """Visits, distinct patients, billed value and mean score per calendar year."""
     years = dated(wh).withColumn("visit_year", F.year("date_of_visit"))
@@ -44,30 +49,41 @@ def yearly_trend(wh: Warehouse) -> DataFrame:
 
 
 def monthly_trend(wh: Warehouse) -> DataFrame:
-    """Visits, billed value and mean score per calendar month (first day of the month)."""
-    return measure_by(
-        dated(wh),
-        ["visit_month"],
-        ["total_visits", "total_billed", "avg_satisfaction"],
-        derived={"visit_month": M.first_of_month("date_of_visit")},
-    ).orderBy("visit_month")
+    """Visits, billed value and mean score per calendar month (first day of the month).
+
+    Grouping all visits by month and dropping the NULL month (undated visits)
+    equals grouping the dated visits, and lets shared partials serve it.
+    """
+    return (
+        measure_by(
+            _month_source(wh),
+            ["visit_month"],
+            ["total_visits", "total_billed", "avg_satisfaction"],
+            derived={"visit_month": M.first_of_month("date_of_visit")},
+        )
+        .where(F.col("visit_month").isNotNull())
+        .orderBy("visit_month")
+    )
 
 
 def seasonality(wh: Warehouse) -> DataFrame:
     """Month of the year over all years pooled, with the full English month name."""
     months = measure_by(
-        dated(wh), ["month_no"], ["total_visits", "total_billed"], derived={"month_no": F.month("date_of_visit")}
-    )
+        _month_source(wh), ["month_no"], ["total_visits", "total_billed"], derived={"month_no": F.month("date_of_visit")}
+    ).where(F.col("month_no").isNotNull())
     name = F.date_format(F.make_date(F.lit(2000), F.col("month_no"), F.lit(1)), "MMMM")
     return months.select("month_no", name.alias("month_name"), "total_visits", "total_billed").orderBy("month_no")
 
 
 def _monthly_billing(wh: Warehouse) -> DataFrame:
-    cost = M.visit_cost()
-    return (
-        dated(wh)
-        .groupBy(M.first_of_month("date_of_visit").alias("visit_month"))
-        .agg(F.sum(cost).alias("total_billed"), F.count(cost).alias("costed"))
+    months = partials_by(
+        _month_source(wh),
+        ["visit_month"],
+        ["total_billed", "avg_visit_cost"],
+        derived={"visit_month": M.first_of_month("date_of_visit")},
+    )
+    return months.where(F.col("visit_month").isNotNull()).select(
+        "visit_month", F.col("billed").alias("total_billed"), "costed"
     )
 
 
