@@ -127,6 +127,18 @@ def _source(data: DataFrame | Warehouse) -> tuple[DataFrame, Mapping[str, DataFr
     return data, {}
 
 
+def _same_key(key: str, derived: dict[str, Column] | None) -> bool:
+    """True when the requested key is defined exactly as the shared one."""
+    if not derived:
+        return key not in derived_names()
+    return set(derived) == {key} and str(derived[key]) == str(SHARED_KEYS[key]())
+
+
+def derived_names() -> set[str]:
+    """Shared keys that are expressions rather than plain visit columns."""
+    return {"cost_band", "visit_month", "month_no"}
+
+
 def partials_by(
     data: DataFrame | Warehouse,
     keys: Sequence[str],
@@ -140,7 +152,7 @@ def partials_by(
     """
     visits, shared = _source(data)
     parts = _partials(outputs)
-    if len(keys) == 1 and keys[0] in shared and (not derived or set(derived) == {keys[0]}):
+    if len(keys) == 1 and keys[0] in shared and _same_key(keys[0], derived):
         return shared[keys[0]].select(keys[0], *parts)
     rows = visits.withColumns(derived) if derived else visits
     return rows.groupBy(*keys).agg(*[PARTIALS[p]().alias(p) for p in parts])

@@ -65,3 +65,19 @@ def test_breakdowns_read_the_shared_partials_instead_of_visits(spark, tmp_path):
     for analysis in (breakdowns.by_department, breakdowns.by_region, breakdowns.payment_status_share):
         text = analysis(shared)._jdf.queryExecution().executedPlan().toString()
         assert "IsNotNull(_set)" in text and "visits.parquet" not in text
+
+
+def test_a_differently_defined_key_is_not_taken_from_the_shared_partials(spark, tmp_path):
+    from carepulse.functions import bands
+    from carepulse.functions import measures as M
+    from carepulse.operators import rollup
+
+    wh = open_warehouse(spark, scale_dir("sf0.001"))
+    path = str(tmp_path / "shared")
+    rollup.shared_partials(wh.visits).write.parquet(path)
+    shared = wh.with_visit_partials(rollup.split_shared(spark.read.parquet(path)))
+    custom = {"cost_band": bands.below(M.visit_cost(), ((100, "low"),), "high")}
+    got = rollup.measure_by(shared, ["cost_band"], ["visit_count"], derived=custom)
+    assert sorted(r.cost_band for r in got.collect()) == ["high", "low"]
+    same = rollup.measure_by(shared, ["cost_band"], ["visit_count"], derived={"cost_band": bands.cost_band(M.visit_cost())})
+    assert "IsNotNull(_set)" in same._jdf.queryExecution().executedPlan().toString()
