@@ -66,3 +66,19 @@ def test_only_one_trailing_carriage_return_is_removed(spark):
     df = spark.createDataFrame([("a\r",), ("a\r\r",), ("a",), ("\r",), ("",)], "line string")
     got = [r[0] for r in df.select(strip_carriage_return("line")).collect()]
     assert got == ["a", "a\r", "a", "", ""]
+
+
+def test_a_file_read_in_many_splits_keeps_every_line_once(spark, tmp_path):
+    # Made-up department lines, enough to span many small input splits.
+    body = "".join(f"{i},Department {i}\r\n" for i in range(1, 3001))
+    write(tmp_path, "departments.csv", "id,name\r\n" + body)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        staged = csv_files.stage_csv(spark, str(tmp_path / "visits"), model.DEPARTMENTS)
+        typed = csv_files.type_staged(staged, model.DEPARTMENTS)
+        assert staged.rdd.getNumPartitions() > 1
+        ids = sorted(r.department_id for r in typed.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert ids == list(range(1, 3001))
