@@ -27,8 +27,13 @@ def spread(lines: DataFrame, min_partitions: int | None = None) -> DataFrame:
     one task could read.  Large deliveries already have many splits and pass
     through untouched.
     """
-    target = min_partitions or lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(target) if lines.rdd.getNumPartitions() < target else lines
+    try:
+        target = min_partitions or lines.sparkSession.sparkContext.defaultParallelism
+        splits = lines.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the stored layout.
+        return lines
+    return lines.repartition(target) if splits < target else lines
 
 
 def target_folder(file_name: str | Column = "file_name") -> Column:
