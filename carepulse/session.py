@@ -17,18 +17,26 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Private folders of local applications started without the setting, by application id.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
 
 def work_root(spark: SparkSession) -> str:
-    """The shared work folder: the session's checkpoint folder."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder on shared storage")
-        root = tempfile.mkdtemp(prefix="carepulse-")
-        spark.conf.set(CHECKPOINT_SETTING, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    """The shared work folder: the session's checkpoint folder.
+
+    The setting is a core Spark setting that cannot be changed on a running
+    session, so a local application without it gets one private temporary
+    folder for its lifetime; a cluster application without it is an error.
+    """
+    root = spark.conf.get(CHECKPOINT_SETTING, None)
+    if root:
+        return root.rstrip("/")
+    if not spark.conf.get("spark.master", "").startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder on shared storage")
+    app = spark.conf.get("spark.app.id", "local")
+    if app not in _LOCAL_FOLDERS:
+        _LOCAL_FOLDERS[app] = tempfile.mkdtemp(prefix="carepulse-")
+    return _LOCAL_FOLDERS[app]
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
