@@ -23,9 +23,15 @@ _NOBODY = -1
 
 
 def _names(items: DataFrame, *keys: str) -> DataFrame:
-    """Integer names, in sorted order, of the keys that occur more than once."""
+    """Integer names of the keys that occur more than once, in sorted order.
+
+    The order is by hash and then by the keys themselves: the hash is all that
+    the range boundaries need to hold.
+    """
     repeated = items.groupBy(*keys).agg(F.count(F.lit(1)).alias("uses")).where("uses > 1").drop("uses")
-    return keep(repeated.orderBy(*keys).withColumn("name", F.monotonically_increasing_id()), "block-names")
+    ranges = repeated.withColumn("hash", F.xxhash64(*keys)).repartitionByRange("hash")
+    ordered = ranges.sortWithinPartitions("hash", *keys).drop("hash")
+    return keep(ordered.withColumn("name", F.monotonically_increasing_id()), "block-names")
 
 
 def _sequences(named: DataFrame) -> DataFrame:
@@ -94,8 +100,11 @@ def copy_groups(documents: DataFrame, text: Column | None = None, block_chars: i
     heads = named.where(first).select("doc_id", "row", "text_sha256")
     known = keep(heads.join(identity, "row", "left"), "text-identities")
     copies = known.where("name IS NOT NULL")
-    groups = copies.groupBy("of", "name").agg(
-        F.max(F.struct("doc_id", "row")).alias("best"), F.count(F.lit(1)).alias("group_size")
+    groups = keep(
+        copies.groupBy("of", "name").agg(
+            F.max(F.struct("doc_id", "row")).alias("best"), F.count(F.lit(1)).alias("group_size")
+        ),
+        "copy-groups",
     )
     shared = copies.join(groups, ["of", "name"]).select(
         "doc_id",
