@@ -145,6 +145,23 @@ def piece_scores(words: DataFrame, ends: int, vocabulary: bytes) -> tuple[dict[b
     return {p: math.log(n / total) for p, n in uses.items()}, math.log((ends + 1) / total)
 
 
+def frequent_words(scored: DataFrame, most: int) -> pd.DataFrame:
+    """The most frequent words, ``most`` at the most.
+
+    A histogram over the counts, with eight steps per doubling, gives the
+    count from which so few words are left; nothing is sorted or cut off.
+    """
+    level = F.floor(8 * F.log2("uses"))
+    fewest, words = None, 0
+    for row in sorted(scored.groupBy(level.alias("level")).count().collect(), key=lambda r: -r.level):
+        words += row["count"]
+        if words > most:
+            break
+        fewest = row.level
+    chosen = scored.where(level >= fewest if fewest is not None else F.lit(False))
+    return chosen.toPandas().sort_values("key")
+
+
 def score_texts(documents: DataFrame, held_out: Column, vocabulary: bytes) -> DataFrame:
     """Scores every row of ``documents`` with models learnt from the rows that are not held out.
 
@@ -177,7 +194,7 @@ def score_texts(documents: DataFrame, held_out: Column, vocabulary: bytes) -> Da
             )
 
     scored = keep(words.mapInPandas(score_words, "key long, trained long, uses long, score double"), "word-scores")
-    carried = scored.orderBy(F.desc("uses"), "key").limit(CARRIED_WORDS).toPandas().sort_values("key")
+    carried = frequent_words(scored, CARRIED_WORDS)
     keys, known = carried.key.to_numpy(), (carried.trained > 0).to_numpy()
     base, score = np.log10(carried.trained.to_numpy() + 1.0), carried.score.to_numpy()
 
