@@ -1,61 +1,16 @@
-"""Size-checked broadcast of a lookup side.
-
-A lookup is broadcast only after it has been shown to hold at most
-``max_rows`` rows; a larger lookup is returned unchanged so Spark plans a
-shuffled join (and adaptive execution may still pick a broadcast at run time
-from measured sizes).  The check reads at most ``max_rows + 1`` rows, scanning
-partitions incrementally, so it stays cheap on any table size.
-"""
+"""Left joins to lookup tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-DEFAULT_MAX_ROWS = 100_000
-
-
-def holds_at_most(df: DataFrame, max_rows: int) -> bool:
-    return len(df.select(F.lit(1)).take(max_rows + 1)) <= max_rows
-
-
-def small_side(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it provably has at most ``max_rows`` rows, else ``df``."""
-    return F.broadcast(df) if holds_at_most(df, max_rows) else df
-
-
-def left_join_keyed(left: DataFrame, right: DataFrame, left_key: str, right_key: str | None = None) -> DataFrame:
-    """Left join on one key where rows with a NULL key bypass the join.
-
-    A NULL key never matches, but in a shuffled join every NULL-key row would
-    hash to the same task; those rows are instead passed through with NULL
-    right-hand columns and unioned back.
-    """
-    right_key = right_key or left_key
-    keyed = left.where(F.col(left_key).isNotNull())
-    if right_key == left_key:
-        joined = keyed.join(right, on=left_key, how="left")
-    else:
-        joined = keyed.join(right, keyed[left_key] == right[right_key], "left")
-    extra = [f for f in right.schema.fields if f.name not in left.columns]
-    unkeyed = left.where(F.col(left_key).isNull()).select(
-        *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra]
-    )
-    return joined.unionByName(unkeyed)
 
 
-def lookup_join(
-    left: DataFrame, lookup: DataFrame, left_key: str, right_key: str | None = None, max_rows: int = DEFAULT_MAX_ROWS
-) -> DataFrame:
-    """Left join to a lookup: broadcast when provably small, else a shuffled join that skips NULL keys.
+def lookup_join(left: DataFrame, lookup: DataFrame, left_key: str, right_key: str | None = None) -> DataFrame:
+    """Left join on one key, planned by Spark from the sizes it knows and measures.
 
-    A broadcast join handles NULL keys map-side at no cost; only a shuffled
-    join needs them kept out of the exchange.
+    A small lookup is broadcast.  A large one is joined by a shuffle, in which
+    adaptive execution splits the partition of a hot key, NULL included.
     """
-    right_key = right_key or left_key
-    if holds_at_most(lookup, max_rows):
-        small = F.broadcast(lookup)
-        if right_key == left_key:
-            return left.join(small, on=left_key, how="left")
-        return left.join(small, left[left_key] == small[right_key], "left")
-    return left_join_keyed(left, lookup, left_key, right_key)
+    if right_key in (None, left_key):
+        return left.join(lookup, on=left_key, how="left")
+    return left.join(lookup, left[left_key] == lookup[right_key], "left")

@@ -91,55 +91,47 @@ def department_length_of_stay(wh: Warehouse) -> DataFrame:
 READMISSION_DAYS = 30
 
 
-def readmission_flags(wh: Warehouse, days: int = READMISSION_DAYS) -> DataFrame:
-    """Dated visits with ``readmitted``: 1 to ``days`` days after a discharge of the same patient.
-
-    A discharge is any visit of the patient with both admission and discharge
-    dates.  Rows are ordered per patient within ``days``-wide day buckets, so
-    a patient with very many visits is spread over many buckets instead of
-    one task; a qualifying discharge is either earlier in the visit's own
-    bucket (a running maximum) or in the bucket before (a per-bucket maximum
-    joined on the bucket key), since anything older is more than ``days`` back.
-    Visits without a patient id are never readmissions and skip the ordering.
+def readmission_counts(wh: Warehouse, days: int = READMISSION_DAYS) -> DataFrame:
+    """Dated visits and readmissions per date and department.
+
+    A visit is a readmission if another visit of the same patient was
+    discharged 1 to ``days`` days before; only visits with both admission and
+    discharge dates have a discharge.  Visits are first combined per patient
+    and day, so the window over a patient's days has one row per day however
+    many visits there are.  Visits without a patient id are no readmissions.
     """
+    discharged = F.col("admitted_date").isNotNull() & F.col("discharge_date").isNotNull()
+    own = discharged & F.datediff("date_of_visit", "discharge_date").between(1, days)
     dated = wh.visits.where(F.col("date_of_visit").isNotNull())
-    day = F.datediff(F.col("date_of_visit"), F.lit("1970-01-01").cast("date"))
-    discharge_day = F.datediff(F.col("discharge_date"), F.lit("1970-01-01").cast("date"))
-    known = dated.where(F.col("patient_id").isNotNull()).select(
-        "patient_id", "department_id", "date_of_visit", day.alias("t"), F.lit(1).alias("kind")
+    keys = ["patient_id", "date_of_visit", "department_id"]
+    visits = dated.groupBy(*keys, F.coalesce(own, F.lit(False)).cast("int").alias("own")).agg(
+        F.count(F.lit(1)).alias("visits")
     )
-    discharged = wh.visits.where(
-        F.col("patient_id").isNotNull() & F.col("admitted_date").isNotNull() & F.col("discharge_date").isNotNull()
-    ).select(
-        "patient_id",
-        F.lit(None).cast("long").alias("department_id"),
-        F.lit(None).cast("date").alias("date_of_visit"),
-        discharge_day.alias("t"),
-        F.lit(0).alias("kind"),
+    discharges = wh.visits.where(F.col("patient_id").isNotNull() & discharged).select(
+        "patient_id", F.col("discharge_date").alias("day"), F.lit(1).alias("discharges")
     )
-    events = known.unionByName(discharged).withColumn("bucket", F.floor(F.col("t") / days))
-    earlier = Window.partitionBy("patient_id", "bucket").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
-    in_bucket = events.withColumn("latest_in_bucket", F.max(F.when(F.col("kind") == 0, F.col("t"))).over(earlier))
-    previous = discharged.groupBy("patient_id", (F.floor(F.col("t") / days) + 1).alias("bucket")).agg(
-        F.max("t").alias("latest_before_bucket")
+    visited = visits.where(F.col("patient_id").isNotNull()).select(
+        "patient_id", F.col("date_of_visit").alias("day"), F.lit(0).alias("discharges")
     )
-    visits = in_bucket.where(F.col("kind") == 1).join(previous, on=["patient_id", "bucket"], how="left")
-    latest = F.greatest("latest_in_bucket", "latest_before_bucket")
-    gap = F.col("t") - latest
-    flagged = visits.select(
-        "department_id", "date_of_visit", F.coalesce(gap.between(1, days), F.lit(False)).alias("readmitted")
-    )
-    anonymous = dated.where(F.col("patient_id").isNull()).select(
-        "department_id", "date_of_visit", F.lit(False).alias("readmitted")
+    daily = discharges.unionByName(visited).groupBy("patient_id", "day").agg(F.sum("discharges").alias("discharges"))
+    before = Window.partitionBy("patient_id").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    recent = daily.select("patient_id", F.col("day").alias("date_of_visit"), F.sum("discharges").over(before).alias("recent"))
+    others = F.coalesce("recent", F.lit(0)) - F.col("own")
+    return (
+        visits.join(recent, ["patient_id", "date_of_visit"], "left")
+        .groupBy("date_of_visit", "department_id")
+        .agg(
+            F.sum("visits").alias("visits"),
+            F.sum(F.when(F.col("patient_id").isNotNull() & (others > 0), F.col("visits")).otherwise(0)).alias("readmitted"),
+        )
     )
-    return flagged.unionByName(anonymous)
 
 
 def readmissions_30d(wh: Warehouse, days: int = READMISSION_DAYS) -> DataFrame:
     """Dated visits, readmissions within ``days`` days of a discharge, and their rate, per month and department."""
-    flags = readmission_flags(wh, days)
-    per_id = flags.groupBy(M.first_of_month("date_of_visit").alias("visit_month"), "department_id").agg(
-        F.count(F.lit(1)).alias("total_visits"), M.count_if(F.col("readmitted")).alias("readmissions")
+    counts = readmission_counts(wh, days)
+    per_id = counts.groupBy(M.first_of_month("date_of_visit").alias("visit_month"), "department_id").agg(
+        F.sum("visits").alias("total_visits"), F.sum("readmitted").alias("readmissions")
     )
     names = wh.departments.select("department_id", "department")
     per_name = (
@@ -188,11 +180,11 @@ READMISSIONS_30D_SQL = """
 WITH v AS (
   SELECT visit_id, patient_id, department_id, date_of_visit FROM visits WHERE date_of_visit IS NOT NULL
 ), d AS (
-  SELECT patient_id, discharge_date FROM visits
+  SELECT visit_id, patient_id, discharge_date FROM visits
   WHERE patient_id IS NOT NULL AND admitted_date IS NOT NULL AND discharge_date IS NOT NULL
 ), f AS (
   SELECT v.*, EXISTS (
-    SELECT 1 FROM d WHERE d.patient_id = v.patient_id
+    SELECT 1 FROM d WHERE d.patient_id = v.patient_id AND d.visit_id <> v.visit_id
       AND v.date_of_visit - d.discharge_date BETWEEN 1 AND 30
   ) AS readmitted FROM v
 ), g AS (

@@ -118,14 +118,21 @@ def orphan_reference_values(wh: Warehouse) -> DataFrame:
 
 
 def orphan_references(wh: Warehouse) -> DataFrame:
-    """NULL rows, dangling rows and distinct dangling values of every reference of the star."""
+    """NULL rows, dangling rows and distinct dangling values of every reference of the star.
+
+    Every reference has its row, also where the referring table is empty.
+    """
     checked = _checked_references(wh)
     dangling = F.col("ref").isNotNull() & F.col("hit").isNull()
-    return checked.groupBy("table_name", "column_name").agg(
-        F.coalesce(F.sum(F.when(F.col("ref").isNull(), F.col("n"))), F.lit(0)).alias("null_rows"),
-        F.coalesce(F.sum(F.when(dangling, F.col("n"))), F.lit(0)).alias("orphan_rows"),
+    found = checked.groupBy("table_name", "column_name").agg(
+        F.sum(F.when(F.col("ref").isNull(), F.col("n"))).alias("null_rows"),
+        F.sum(F.when(dangling, F.col("n"))).alias("orphan_rows"),
         F.count_if(dangling).alias("orphan_values"),
     )
+    names = [(table, column) for table, column, _ in REFERENCES]
+    references = wh.visits.sparkSession.createDataFrame(names, "table_name string, column_name string")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("null_rows", "orphan_rows", "orphan_values")]
+    return references.join(found, ["table_name", "column_name"], "left").select("table_name", "column_name", *counts)
 
 
 # Documented value domains of the visit fact.

@@ -115,10 +115,10 @@ def report_providers(wh: Warehouse) -> DataFrame:
     )
 
 
-def report_departments(wh: Warehouse, lookup_max_rows: int = 100_000) -> DataFrame:
+def report_departments(wh: Warehouse) -> DataFrame:
     """Demand, value, quality, payment risk and share of billing per department row."""
     lookup = wh.departments.select(F.col("department_id").alias("dept_key"), F.col("department").alias("dept_name"))
-    joined = lookup_join(wh.visits, lookup, "department_id", "dept_key", lookup_max_rows)
+    joined = lookup_join(wh.visits, lookup, "department_id", "dept_key")
     cost = M.visit_cost()
     per_department = joined.groupBy(F.col("dept_key").alias("department_id"), F.col("dept_name").alias("department")).agg(
         F.count(F.lit(1)).alias("total_visits"),

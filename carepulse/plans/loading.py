@@ -14,7 +14,7 @@ EXTRACT_TABLE = "extract_lines"
 
 def delivered_lines(spark: SparkSession, root: str) -> DataFrame:
     """The stored delivered lines, spread over the cluster when the table is compact."""
-    return extracts.spread(extracts.read_extract_lines(spark, table_path(root, EXTRACT_TABLE)))
+    return extracts.in_order(extracts.read_extract_lines(spark, table_path(root, EXTRACT_TABLE)))
 
 
 def stage_extract(spark: SparkSession, root: str) -> DataFrame:

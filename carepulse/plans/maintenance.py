@@ -1,8 +1,10 @@
 """Runnable jobs that write: the warehouse refresh, the patient upsert, the domain report.
 
 Each takes a session and the folder holding the typed star and the delivered
-lines, and writes under a fresh folder inside the session's shared work
-folder (``spark.checkpoint.dir``), never into the input folder.
+lines, and writes inside the session's shared work folder
+(``spark.checkpoint.dir``), never into the input folder.  The warehouse and the
+patient table have one lasting place per input folder, where each run's version
+replaces the one before.
 """
 
 from __future__ import annotations
@@ -17,23 +19,30 @@ from carepulse import model
 from carepulse.operators import loading, merge, profiling
 from carepulse.plans import warehouse_build
 from carepulse.plans.loading import EXTRACT_TABLE, delivered_lines
-from carepulse.session import run_folder
+from carepulse.session import run_folder, table_folder
 from carepulse.sources import extracts
 from carepulse.sources.extracts import split_lines
-from carepulse.sources.warehouse import open_warehouse, read_table, table_path
+from carepulse.sources.warehouse import Warehouse, open_warehouse, read_table, table_path
+
+
+PATIENT_CHANGES = "patient_changes"
 
 
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh of the star from the delivered lines under ``root``; per-table counts.
 
-    The lines are read straight from their files (not spread), so visit ids
-    follow the stored order and a rerun numbers every line the same way.
+    Each run becomes the version that ``published_warehouse`` opens.
     """
-    target = run_folder(spark, "warehouse")
+    target = table_folder(spark, "warehouse", root)
     lines = extracts.read_extract_lines(spark, table_path(root, EXTRACT_TABLE))
     return warehouse_build.build_warehouse(spark, lines, target)
 
 
+def published_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """The newest warehouse built from the delivered lines under ``root``."""
+    return warehouse_build.open_published(spark, table_folder(spark, "warehouse", root))
+
+
 def delivered_patients(lines: DataFrame) -> DataFrame:
     """Typed patient rows of the delivered lines with their delivery time."""
     return loading.typed_lines(split_lines(lines), model.PATIENTS, keep=("received_at",))
@@ -48,7 +57,9 @@ def publish_patient_merge(spark: SparkSession, existing: DataFrame, lines: DataF
     merged, conflicts = merge.merge_patients(existing, delivered_patients(lines))
     version = dt.datetime.now(dt.timezone.utc).strftime("v%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     base = f"{target.rstrip('/')}/{version}"
-    merged.write.parquet(f"{base}/{model.PATIENTS}.parquet")
+    merged.write.parquet(f"{base}/{PATIENT_CHANGES}.parquet")
+    merged = spark.read.parquet(f"{base}/{PATIENT_CHANGES}.parquet")
+    merged.drop("change").write.parquet(f"{base}/{model.PATIENTS}.parquet")
     conflicts.write.parquet(f"{base}/patient_conflicts.parquet")
     record = spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc))], warehouse_build.COMMIT_SCHEMA)
     record.write.mode("append").parquet(f"{target.rstrip('/')}/{warehouse_build.COMMITS}")
@@ -56,10 +67,20 @@ def publish_patient_merge(spark: SparkSession, existing: DataFrame, lines: DataF
 
 
 def merge_patient_extract(spark: SparkSession, root: str) -> DataFrame:
-    """Upserts delivered patients into the stored patient table; returns the merged table."""
-    target = run_folder(spark, "patients")
-    base = publish_patient_merge(spark, read_table(spark, root, model.PATIENTS), delivered_lines(spark, root), target)
-    return spark.read.parquet(f"{base}/{model.PATIENTS}.parquet")
+    """Upserts delivered patients into the patient table; returns the merged table with each row's change.
+
+    The first run starts from the patients under ``root``, later ones from the
+    table that the last run left.
+    """
+    target = table_folder(spark, "patients", root)
+    version = warehouse_build.latest_version(spark, target)
+    existing = (
+        read_table(spark, root, model.PATIENTS)
+        if version is None
+        else spark.read.schema(model.SCHEMAS[model.PATIENTS]).parquet(f"{target}/{version}/{model.PATIENTS}.parquet")
+    )
+    base = publish_patient_merge(spark, existing, delivered_lines(spark, root), target)
+    return spark.read.parquet(f"{base}/{PATIENT_CHANGES}.parquet")
 
 
 def check_visit_domains(spark: SparkSession, root: str) -> DataFrame:

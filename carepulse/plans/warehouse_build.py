@@ -2,7 +2,7 @@
 
 Every delivered data line ends up in exactly one place: its typed table, or
 the quarantine with the reason it was held back (wrong field count, NULL key,
-repeated key, over-width text).  The text is typed once per build; the
+repeated key, over-width text).  The
 per-line dispositions are kept in the version folder as an audit trail.  Tables are written into a new version folder;
 only after all eight are written is the version recorded in ``_commits``, and
 readers always open the newest committed version.  A run that stops midway
@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,7 +112,12 @@ def load_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def latest_version(spark: SparkSession, target: str) -> str | None:
     """The newest committed version under ``target``, or None before the first build."""
-    commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{target.rstrip('/')}/{COMMITS}")
+    try:
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{target.rstrip('/')}/{COMMITS}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
     return commits.agg(F.max("version")).first()[0]
 
 

@@ -10,6 +10,7 @@ temporary folder.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import tempfile
 import uuid
 
@@ -39,6 +40,12 @@ def work_root(spark: SparkSession) -> str:
     return _LOCAL_FOLDERS[app]
 
 
+def table_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The lasting folder of the tables that ``job`` keeps for the data in ``source``; every run finds it again."""
+    name = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{work_root(spark)}/carepulse/{job}/{name}"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the work folder."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")

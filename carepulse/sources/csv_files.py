@@ -3,13 +3,11 @@
 A delivery folder holds one sub-folder per target table (``visits/``,
 ``patients/``, ..., ``insurance/``), each with comma-separated files that
 have one header line, no quoting, and LF or CRLF line endings.  Staging reads
-every file of a table with Spark's CSV reader, configured to hand over each
-data line whole:
+every file of a table as lines of text:
 
 * the first line of every file is skipped, whatever its spelling;
-* the field separator is a character that never occurs, so the line arrives
-  as one value, and quoting is off, so quote characters are data;
 * both line endings are accepted, so no carriage return is left on the line;
+* blank lines are data lines with a wrong field count, not noise to drop;
 * the line is then split at every comma and bound by position exactly like a
   stored delivered line, so a blank field and a missing field stay
   distinguishable and a line with the wrong field count is recognised.
@@ -21,31 +19,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from carepulse import model
 from carepulse.operators.loading import typed_columns
 
-NO_SEPARATOR = "\u0001"
-NO_NULL = "\u0000"
 TABLE_FOLDERS = {table: folder for folder, table in model.EXTRACT_FOLDERS.items()}
-LINE_SCHEMA = T.StructType([T.StructField("line", T.StringType(), True)])
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Data lines (headers skipped) of the CSV file(s) at ``path``, with their source file."""
-    reader = (
-        spark.read.schema(LINE_SCHEMA)
-        .option("header", True)
-        .option("enforceSchema", True)
-        .option("sep", NO_SEPARATOR)
-        .option("quote", "")
-        .option("nullValue", NO_NULL)
-        .option("mode", "PERMISSIVE")
-        .option("recursiveFileLookup", True)
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
     )
-    lines = reader.csv(path)
-    return lines.select(F.col("_metadata.file_path").alias("source_file"), F.coalesce("line", F.lit("")).alias("line"))
+    # The header is the first line of a file's first block.
+    headers = lines.where(F.col("block") == 0).groupBy("source_file").agg(F.min("place").alias("place"))
+    return lines.join(headers, ["source_file", "place"], "left_anti").select("source_file", "line")
 
 
 def stage_csv(spark: SparkSession, path: str, table: str) -> DataFrame:

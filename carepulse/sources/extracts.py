@@ -19,21 +19,16 @@ def read_extract_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(model.EXTRACT_SCHEMA).parquet(path)
 
 
-def spread(lines: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spreads lines round-robin over the cluster when the stored table has fewer input splits than cores.
+def in_order(lines: DataFrame) -> DataFrame:
+    """Lines in the order of file and line number, dealt evenly over tasks.
 
-    Typing delivered text is CPU-bound (splitting, pattern checks, date
-    parsing), and a compact table can arrive as a single row group that only
-    one task could read.  Large deliveries already have many splits and pass
-    through untouched.
+    Typing delivered text is CPU-bound, and a compact table can arrive as a
+    single row group that one task would read alone.  The order makes visit
+    ids depend on the delivery only, not on how the table is stored or read.
     """
-    try:
-        target = min_partitions or lines.sparkSession.sparkContext.defaultParallelism
-        splits = lines.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the stored layout.
-        return lines
-    return lines.repartition(target) if splits < target else lines
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ("file_name", "line_no")
+    return lines.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
 
 
 def target_folder(file_name: str | Column = "file_name") -> Column:

@@ -52,9 +52,9 @@ def test_visit_ids_are_dense_and_unique(spark):
 
 
 def test_visit_ids_do_not_depend_on_the_number_of_input_tasks(spark):
-    root = scale_dir("sf0.01")
-    lines = L.delivered_lines(spark, root)
-    one = loading.load_visits(lines.coalesce(1)).select("file_name", "line_no", "visit_id")
-    many = loading.load_visits(lines.repartition(7, "file_name")).select("file_name", "line_no")
-    assert one.count() == many.count()
-    assert one.agg(F.max("visit_id")).first()[0] == many.count()
+    lines = spark.read.parquet(f"{scale_dir('sf0.001')}/extract_lines.parquet")
+    few, many = (
+        loading.load_visits(extracts.in_order(part)).select("file_name", "line_no", "visit_id")
+        for part in (lines.coalesce(1), lines.repartition(7))
+    )
+    assert few.exceptAll(many).isEmpty() and few.count() == many.count()
