@@ -10,23 +10,30 @@ similar as asked may differ in a few elements only (the allowance), so
   shingles are indexed singly.  Frequent ones are dealt into small classes and
   indexed in pairs; the prefix is extended until, whatever the allowance takes
   away, one single or one pair must be common to both documents;
-* documents with a common entry are compared in full.  In every list of the
-  index one document is compared with all others, then one of those that were
-  not similar to it, and so on.  Similar documents need no comparison with each
-  other: they are connected already.
+* in every list of the index, the document with the fewest rare shingles, most
+  likely the one that the others were copied from, is compared with all others.
+  What it connects needs no comparison with each other.  The rest of the list
+  is compared with everything it is not yet connected to.
+
+Before two documents are compared in full, 64 bytes of each rule out most
+pairs: for 512 classes of shingles they tell whether a document has an odd
+number of them.  Every class in which two documents differ stands for at least
+one shingle that only one of them has, so no similar pair is ever ruled out.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
+from operator import add
 
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.llm.common import keep, read_documents, text_of
@@ -37,6 +44,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A shingle in so many of the indexed documents is frequent.
 FREQUENT = 20
+# Longer lists of the index are compared in blocks of about this many documents.
+BLOCK = 4096
+PARITIES = [f"odd{k}" for k in range(8)]
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _WORDS_KEPT = 300_000
@@ -113,6 +123,12 @@ def entries(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarra
     return np.unique(np.concatenate(found))
 
 
+def parities(tokens: np.ndarray) -> np.ndarray:
+    """One bit for each of 512 classes of shingles: whether the document has an odd number of them."""
+    counts = np.bincount((tokens % np.uint64(512)).astype(np.int64), minlength=512)
+    return np.packbits((counts % 2).astype(np.uint8)).view(np.int64)
+
+
 def _sets(documents: DataFrame, width: int, percent: int, what: str) -> DataFrame:
     """The shingle sets of all documents: their names and sizes, the counted shingles, or all of them."""
     bound = np.uint64(_counted(percent))
@@ -130,14 +146,31 @@ def _sets(documents: DataFrame, width: int, percent: int, what: str) -> DataFram
                 tokens = np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64)
                 yield pd.DataFrame({"token": tokens, "node": np.repeat(node, [len(p) for p in parts])})
             else:
-                yield pd.DataFrame({"node": node, "n": n, "tokens": [s.view(np.int64) for s in sets]})
+                odd = np.array([parities(s) for s in sets], np.int64).reshape(-1, len(PARITIES))
+                rows = pd.DataFrame({"node": node, "n": n, "tokens": [s.view(np.int64) for s in sets]})
+                yield rows.assign(**dict(zip(PARITIES, odd.T, strict=True)))
 
     schema = {"names": "doc_id long, node long, n long", "counted": "token long, node long"}
-    return documents.mapInPandas(run, schema.get(what, "node long, n long, tokens array<long>"))
+    full = "node long, n long, tokens array<long>, " + ", ".join(f"{name} long" for name in PARITIES)
+    return documents.mapInPandas(run, schema.get(what, full))
+
+
+def _side(sets: DataFrame, name: str) -> DataFrame:
+    """Size and parities of all sets, for one side of a pair."""
+    return sets.select(F.col("node").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("n", *PARITIES)])
+
+
+def _possible(a: str, b: str, percent: int) -> Column:
+    """Whether sizes and parities allow two sets to be similar."""
+    sizes = F.col(f"{a}_n"), F.col(f"{b}_n")
+    apart = reduce(add, [F.bit_count(F.col(f"{a}_{c}").bitwiseXOR(F.col(f"{b}_{c}"))) for c in PARITIES])
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (
+        (100 + percent) * apart <= (100 - percent) * (sizes[0] + sizes[1])
+    )
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(a, b, linked) for pairs of sets, by their exact similarity."""
+    """The pairs (a, b) of similar sets among ``pairs``, by their exact similarity."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -145,42 +178,47 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(batch.x, batch.y, strict=True)], np.int64
             )
             union = batch.x.map(len).to_numpy(np.int64) + batch.y.map(len).to_numpy(np.int64) - shared
-            yield pd.DataFrame({"a": batch.a, "b": batch.b, "linked": 100 * shared >= percent * union})
-
-    left = sets.select(F.col("node").alias("a"), F.col("n").alias("na"), F.col("tokens").alias("x"))
-    right = sets.select(F.col("node").alias("b"), F.col("n").alias("nb"), F.col("tokens").alias("y"))
-    near = 100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")
-    both = pairs.join(right, "b").join(left, "a").where(near).select("a", "b", "x", "y")
-    return both.mapInPandas(compare, "a long, b long, linked boolean").where("linked")
-
-
-def _links(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links that connect all documents which similar pairs connect."""
-    sizes = index.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
-    lists = keep(index.join(sizes.select("entry"), "entry").withColumn("open", F.lit(True)), "index-lists")
-    links, pivots = None, 1
-    while not lists.isEmpty():
-        # Documents not yet similar to another one of their list; the same ones lead in all lists.
-        orders = [F.min(F.when(F.col("open"), F.struct(F.xxhash64("node", F.lit(k)), "node"))) for k in range(pivots)]
-        leading = F.array_distinct(F.transform(F.array(*orders), lambda x: x["node"]))
-        chosen = lists.groupBy("entry").agg(leading.alias("leading"))
-        rows = keep(lists.join(chosen, "entry"), "index-round")
-        tests = rows.select("entry", "node", F.explode("leading").alias("lead")).where("node != lead")
-        ends = F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")
-        found = keep(_linked(tests.select(*ends).distinct(), sets, percent).select("a", "b"), "similar-pairs")
-        links = found if links is None else links.unionByName(found)
-        joined = tests.select("entry", "node", *ends).join(found, ["a", "b"], "left_semi")
-        joined = joined.select("entry", "node").distinct().withColumn("joined", F.lit(True))
-        rest = (
-            rows.where(~F.array_contains("leading", F.col("node")))
-            .join(joined, ["entry", "node"], "left")
-            .select("entry", "node", (F.col("open") & F.col("joined").isNull()).alias("open"))
-        )
-        going_on = rest.groupBy("entry").agg(F.max("open").alias("some"), F.count(F.lit(1)).alias("left"))
-        going_on = going_on.where("some AND left > 1").select("entry")
-        lists = keep(rest.join(going_on, "entry"), "index-lists")
-        pivots = min(2 * pivots, 32)
-    return links
+            yield batch.loc[100 * shared >= percent * union, ["a", "b"]]
+
+    left = sets.select(F.col("node").alias("a"), F.col("tokens").alias("x"))
+    right = sets.select(F.col("node").alias("b"), F.col("tokens").alias("y"))
+    both = pairs.join(right, "b").join(left, "a").select("a", "b", "x", "y")
+    return both.mapInPandas(compare, "a long, b long")
+
+
+def _connected_sets(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(node, root) for all sets that have a similar one."""
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    leading = index.groupBy("entry").agg(
+        F.min_by("node", F.struct("rare", "node")).alias("lead"),
+        F.count(F.lit(1)).alias("members"),
+        F.min("node").alias("low"),
+        F.max("node").alias("high"),
+    )
+    leading = leading.where("low != high").drop("low", "high")
+    lists = keep(index.drop("rare").join(leading, "entry"), "index-lists")
+    tests = lists.where("node != lead").select(F.col("node").alias("a"), F.col("lead").alias("b")).select(*ends).distinct()
+    tests = tests.join(_side(sets, "a"), "a").join(_side(sets, "b"), "b").where(_possible("a", "b", percent))
+    groups = connected(_linked(tests.select("a", "b"), sets, percent))
+
+    of_lead = groups.select(F.col("node").alias("lead"), F.col("root").alias("lead_root"))
+    rows = lists.join(groups, "node", "left").join(of_lead, "lead", "left")
+    root = F.coalesce("root", "node")
+    rows = rows.select("entry", "node", "members", root.alias("root"), (root != F.coalesce("lead_root", "lead")).alias("open"))
+    rows = keep(rows, "index-groups")
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    loose = rows.where("open").select(
+        "entry", F.col("node").alias("a"), F.col("root").alias("a_root"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
+    )
+    others = rows.join(rows.where("open").select("entry").distinct(), "entry", "left_semi").select(
+        "entry", F.col("node").alias("b"), F.col("root").alias("b_root"), F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block")
+    )
+    pairs = loose.join(_side(sets, "a"), "a").join(others.join(_side(sets, "b"), "b"), ["entry", "block"])
+    pairs = pairs.where((F.col("a_root") != F.col("b_root")) & _possible("a", "b", percent)).select(*ends).distinct()
+    more = keep(_linked(pairs, sets, percent), "similar-pairs")
+    if more.isEmpty():
+        return groups
+    return connected(more.unionByName(groups.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
 
 def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -225,13 +263,16 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
                 for t, f in zip(batch.tokens, batch.frequent, strict=True)
             ]
             rows = np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)
-            yield pd.DataFrame({"entry": rows, "node": np.repeat(batch.node.to_numpy(), [len(f) for f in found])})
+            times = [len(f) for f in found]
+            rare = [len(t) - (0 if f is None else len(f)) for t, f in zip(batch.tokens, batch.frequent, strict=True)]
+            yield pd.DataFrame(
+                {"entry": rows, "node": np.repeat(batch.node.to_numpy(), times), "rare": np.repeat(np.array(rare, np.int64), times)}
+            )
 
     indexed = sets.join(frequent, "node", "left").select("node", "tokens", "frequent")
-    entries_of = keep(indexed.mapInPandas(index, "entry long, node long"), "shingle-index")
-    links = _links(entries_of, sets, percent)
-    if links is not None:
-        names = names.join(connected(links), "node", "left").withColumn("node", F.coalesce("root", "node"))
+    entries_of = keep(indexed.mapInPandas(index, "entry long, node long, rare long"), "shingle-index")
+    connections = _connected_sets(entries_of, sets, percent)
+    names = names.join(connections, "node", "left").withColumn("node", F.coalesce("root", "node"))
     groups = names.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("component_id"))
     return names.join(groups, "node", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
