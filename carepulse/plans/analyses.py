@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carepulse.operators import (
     approximate,
     breakdowns,
+    care_flow,
     explore,
     headline,
     operations,
@@ -104,6 +105,12 @@ provider_monthly_workload = _on(operations.provider_monthly_workload)
 department_length_of_stay = _on(operations.department_length_of_stay)
 readmissions_30d = _on(operations.readmissions_30d)
 
+payer_coverage_ratio = _on(care_flow.payer_coverage_ratio)
+follow_up_compliance = _on(care_flow.follow_up_compliance)
+bed_census = _on(care_flow.bed_census)
+patient_cohorts = _on(care_flow.patient_cohorts)
+provider_case_mix = _on(care_flow.provider_case_mix)
+
 approx_patients_seen = _on(approximate.approx_patients_seen)
 approx_monthly_patients = _on(approximate.approx_monthly_patients)
 cost_quantiles = _on(approximate.cost_quantiles)

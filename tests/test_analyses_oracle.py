@@ -6,6 +6,7 @@ import pytest
 
 from carepulse.operators import (
     breakdowns,
+    care_flow,
     explore,
     headline,
     operations,
@@ -83,6 +84,11 @@ CASES = {
     "provider_monthly_workload": (A.provider_monthly_workload, operations.PROVIDER_MONTHLY_WORKLOAD_SQL, True),
     "department_length_of_stay": (A.department_length_of_stay, operations.DEPARTMENT_LENGTH_OF_STAY_SQL, True),
     "readmissions_30d": (A.readmissions_30d, operations.READMISSIONS_30D_SQL, True),
+    "payer_coverage_ratio": (A.payer_coverage_ratio, care_flow.PAYER_COVERAGE_RATIO_SQL, False),
+    "follow_up_compliance": (A.follow_up_compliance, care_flow.FOLLOW_UP_COMPLIANCE_SQL, False),
+    "bed_census": (A.bed_census, care_flow.BED_CENSUS_SQL, False),
+    "patient_cohorts": (A.patient_cohorts, care_flow.PATIENT_COHORTS_SQL, False),
+    "provider_case_mix": (A.provider_case_mix, care_flow.PROVIDER_CASE_MIX_SQL, False),
     "orphan_reference_values": (A.orphan_reference_values, profiling.ORPHAN_REFERENCE_VALUES_SQL, True),
 }
 
