@@ -174,6 +174,30 @@ def test_similar_sets_always_share_an_entry():
             assert len(np.intersect1d(*own)), (n, frequent_share)
 
 
+def test_parities_never_rule_out_a_similar_pair(spark):
+    rnd = np.random.default_rng(2)
+    pairs = []
+    for n in (1, 7, 40, 150, 700, 5000):
+        base = np.unique(rnd.integers(0, 2**63, n, np.uint64))
+        for changed in {0, n // 25, n // 13, n // 12, n // 11, n // 3}:
+            other = np.unique(np.concatenate([base[changed:], rnd.integers(0, 2**63, changed, np.uint64)]))
+            shared = len(np.intersect1d(base, other))
+            similar = 100 * shared >= 85 * (len(base) + len(other) - shared)
+            sides = [[len(s), *similar_texts.parities(s).tolist()] for s in (base, other)]
+            pairs.append((bool(similar), *sides[0], *sides[1]))
+    names = [f"{side}_{c}" for side in "ab" for c in ("n", *similar_texts.PARITIES)]
+    rows = spark.createDataFrame(pairs, ["similar", *names])
+    found = rows.select("similar", similar_texts._possible("a", "b", 85).alias("possible")).collect()
+    assert all(row.possible for row in found if row.similar)
+    assert not all(row.possible for row in found)
+
+
+def test_long_lists_are_compared_in_blocks(documents, monkeypatch):
+    whole = {d: r.component_id for d, r in collected(similar_texts.similar_groups(documents)).items()}
+    monkeypatch.setattr(similar_texts, "BLOCK", 2)
+    assert {d: r.component_id for d, r in collected(similar_texts.similar_groups(documents)).items()} == whole
+
+
 def test_components(spark):
     rnd = random.Random(2)
     edges = [(rnd.randrange(300), rnd.randrange(300)) for _ in range(180)] + [(i, i + 1) for i in range(400, 460)]
