@@ -3,8 +3,7 @@
 The workload and stay views aggregate visits per foreign key first (map-side
 combined, so a busy provider or department never funnels raw visit rows into
 one task) and only then meet the lookup table for names.  Readmissions need
-each patient's visits in date order; they are ordered within short day
-buckets per patient so no patient's whole history has to sit in one task.
+each patient's days in order; visits are combined per patient and day first.
 """
 
 from __future__ import annotations
