@@ -129,8 +129,8 @@ def parities(tokens: np.ndarray) -> np.ndarray:
     return np.packbits((counts % 2).astype(np.uint8)).view(np.int64)
 
 
-def _sets(documents: DataFrame, width: int, percent: int, what: str) -> DataFrame:
-    """The shingle sets of all documents: their names and sizes, the counted shingles, or all of them."""
+def _sets(documents: DataFrame, width: int, percent: int, whole: bool) -> DataFrame:
+    """Name and size of each document's shingle set, with its counted shingles or with all of them."""
     bound = np.uint64(_counted(percent))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,20 +139,17 @@ def _sets(documents: DataFrame, width: int, percent: int, what: str) -> DataFram
             sets = [shingles(text, width, hashes) for text in batch.text]
             node = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
             n = np.array([len(s) for s in sets], np.int64)
-            if what == "names":
-                yield pd.DataFrame({"doc_id": batch.doc_id, "node": node, "n": n})
-            elif what == "counted":
-                parts = [s[: np.searchsorted(s, bound)] for s in sets]
-                tokens = np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64)
-                yield pd.DataFrame({"token": tokens, "node": np.repeat(node, [len(p) for p in parts])})
+            if not whole:
+                counted = [s[: np.searchsorted(s, bound)].view(np.int64) for s in sets]
+                yield pd.DataFrame({"doc_id": batch.doc_id, "node": node, "n": n, "counted": counted})
             else:
                 odd = np.array([parities(s) for s in sets], np.int64).reshape(-1, len(PARITIES))
                 rows = pd.DataFrame({"node": node, "n": n, "tokens": [s.view(np.int64) for s in sets]})
                 yield rows.assign(**dict(zip(PARITIES, odd.T, strict=True)))
 
-    schema = {"names": "doc_id long, node long, n long", "counted": "token long, node long"}
+    counted = "doc_id long, node long, n long, counted array<long>"
     full = "node long, n long, tokens array<long>, " + ", ".join(f"{name} long" for name in PARITIES)
-    return documents.mapInPandas(run, schema.get(what, full))
+    return documents.mapInPandas(run, full if whole else counted)
 
 
 def _side(sets: DataFrame, name: str) -> DataFrame:
@@ -230,10 +227,11 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     one without words, or NULL, is linked with nothing.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
-    names = keep(_sets(texts, width, percent, "names"), "shingle-sets")
+    sketches = keep(_sets(texts, width, percent, whole=False), "shingle-sets")
+    names = sketches.drop("counted")
 
     # Shingles that only one set has, counted per set.
-    owners = _sets(texts, width, percent, "counted").groupBy("token").agg(
+    owners = sketches.select("node", F.explode("counted").alias("token")).groupBy("token").agg(
         F.min("node").alias("node"), F.max("node").alias("other")
     )
     alone = owners.where("node = other").groupBy("node").agg(F.count(F.lit(1)).alias("own"))
@@ -246,7 +244,7 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
         "documents-to-index",
     )
     wanted = texts.join(partners, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
-    sets = keep(_sets(wanted, width, percent, "all").where("n > 0"), "indexed-sets")
+    sets = keep(_sets(wanted, width, percent, whole=True).where("n > 0"), "indexed-sets")
 
     tokens = sets.select("node", F.explode("tokens").alias("token"))
     often = keep(
