@@ -68,18 +68,22 @@ def fit(
 
     ``weight`` says how many documents each text stands for.
     """
-    features, parts, sizes, document = Features(), [np.zeros(0, np.int32)], [], []
+    features, parts, sizes, document = Features(), [], [], []
+    documents_with = np.zeros(BUCKETS, np.int32)
     for d, text in enumerate(texts):
+        of_text = [np.zeros(0, np.int32)]
         for s in sentences(text.lower()) or [""]:
             own = [features.of_word(w) for w in set(_WORD.findall(s))]
-            parts += own
+            of_text += own
             sizes.append(sum(map(len, own)))
             document.append(d)
+        parts.append(np.concatenate(of_text))
+        documents_with[np.unique(parts[-1])] += 1
     index, document, n = np.concatenate(parts), np.array(document, np.int64), len(sizes)
+    del parts, features
     sentence = np.repeat(np.arange(n, dtype=np.int32), sizes)
     # Features of a few documents cannot tell the classes apart.
-    pairs = np.unique(document[sentence] * BUCKETS + index)
-    useful = (np.bincount(pairs % BUCKETS, minlength=BUCKETS) >= 5)[index]
+    useful = (documents_with >= 5)[index]
     index, sentence = index[useful], sentence[useful]
     weight = weight / weight.sum()
     moments = [np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)]
