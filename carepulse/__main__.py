@@ -26,7 +26,8 @@ def jobs() -> dict:
             fn = getattr(module, name)
             if callable(fn) and not name.startswith("_") and name not in SKIP and getattr(fn, "__module__", "").startswith("carepulse.plans"):
                 found[name] = fn
-    found.pop("publish_patient_merge", None)
+    for not_a_table in ("publish_patient_merge", "published_warehouse"):
+        found.pop(not_a_table, None)
     return found
 
 

@@ -118,16 +118,15 @@ def report_providers(wh: Warehouse) -> DataFrame:
 def report_departments(wh: Warehouse) -> DataFrame:
     """Demand, value, quality, payment risk and share of billing per department row."""
     lookup = wh.departments.select(F.col("department_id").alias("dept_key"), F.col("department").alias("dept_name"))
-    joined = lookup_join(wh.visits, lookup, "department_id", "dept_key")
-    cost = M.visit_cost()
-    per_department = joined.groupBy(F.col("dept_key").alias("department_id"), F.col("dept_name").alias("department")).agg(
+    per_patient = wh.visits.groupBy("department_id", "patient_id").agg(
         F.count(F.lit(1)).alias("total_visits"),
-        F.count_distinct("patient_id").alias("unique_patients"),
-        F.sum(cost).alias("total_billed"),
-        PARTIALS["score_sum"]().alias("score_sum"),
-        PARTIALS["scored"]().alias("scored"),
-        PARTIALS["emergencies"]().alias("emergencies"),
-        PARTIALS["pending"]().alias("pending"),
+        F.sum(M.visit_cost()).alias("total_billed"),
+        *[PARTIALS[name]().alias(name) for name in ("score_sum", "scored", "emergencies", "pending")],
+    )
+    joined = lookup_join(per_patient, lookup, "department_id", "dept_key")
+    sums = ("total_visits", "total_billed", "score_sum", "scored", "emergencies", "pending")
+    per_department = joined.groupBy(F.col("dept_key").alias("department_id"), F.col("dept_name").alias("department")).agg(
+        F.count_distinct("patient_id").alias("unique_patients"), *[F.sum(name).alias(name) for name in sums]
     )
     shared = share_of_total(per_department, "total_billed", None, "pct_of_total_billed", 2)
     return shared.select(

@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse import model
-from carepulse.operators import loading, merge, profiling
+from carepulse.operators import loading, merge, profiling, reports
 from carepulse.plans import warehouse_build
+from carepulse.plans.analyses import REPORT_AS_OF
 from carepulse.plans.loading import EXTRACT_TABLE, delivered_lines
 from carepulse.session import run_folder, table_folder
-from carepulse.sources import extracts
+from carepulse.sources import csv_files, extracts
 from carepulse.sources.extracts import split_lines
 from carepulse.sources.warehouse import Warehouse, open_warehouse, read_table, table_path
 
@@ -43,6 +44,24 @@ def published_warehouse(spark: SparkSession, root: str) -> Warehouse:
     return warehouse_build.open_published(spark, table_folder(spark, "warehouse", root))
 
 
+def report_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds the warehouse from a folder of delivered CSV files; returns its department report.
+
+    The files' lines are stored once, numbered, and loaded like any delivery.
+    The three reports are saved with the build; ``saved_report`` opens them.
+    """
+    stored = f"{run_folder(spark, 'delivered_files')}/{EXTRACT_TABLE}.parquet"
+    csv_files.read_delivery(spark, folder).write.parquet(stored)
+    lines = extracts.read_extract_lines(spark, stored)
+    warehouse_build.build_warehouse(spark, lines, table_folder(spark, "files", folder), REPORT_AS_OF)
+    return saved_report(spark, folder, reports.DEPARTMENT_REPORT)
+
+
+def saved_report(spark: SparkSession, folder: str, name: str = reports.DEPARTMENT_REPORT) -> DataFrame:
+    """A report of the newest warehouse built from the CSV files in ``folder``."""
+    return warehouse_build.published_report(spark, table_folder(spark, "files", folder), name)
+
+
 def delivered_patients(lines: DataFrame) -> DataFrame:
     """Typed patient rows of the delivered lines with their delivery time."""
     return loading.typed_lines(split_lines(lines), model.PATIENTS, keep=("received_at",))
@@ -105,9 +124,9 @@ def pending_payment_model(spark: SparkSession, root: str) -> DataFrame:
 
 def eda_batch(spark: SparkSession, root: str) -> DataFrame:
     """Runs the whole exploratory analysis, writing every result; returns the manifest."""
-    from carepulse.plans import analyses, eda
+    from carepulse.plans import eda
 
-    return eda.run_eda(spark, open_warehouse(spark, root), run_folder(spark, "eda"), analyses.REPORT_AS_OF)
+    return eda.run_eda(spark, open_warehouse(spark, root), run_folder(spark, "eda"), REPORT_AS_OF)
 
 
 def _merge_sql() -> str:

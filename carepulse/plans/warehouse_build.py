@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carepulse import model
-from carepulse.operators import loading
+from carepulse.operators import loading, reports
 from carepulse.operators.ids import with_dense_ids
 from carepulse.sources.extracts import in_folder, split_lines
 from carepulse.sources.warehouse import Warehouse
@@ -30,6 +30,7 @@ from carepulse.sources.warehouse import Warehouse
 COMMITS = "_commits"
 QUARANTINE = "_quarantine"
 DISPOSITIONS = "_dispositions"
+REPORTS = "_reports"
 COMMIT_SCHEMA = T.StructType(
     [T.StructField("version", T.StringType(), False), T.StructField("committed_at", T.TimestampType(), False)]
 )
@@ -64,14 +65,17 @@ def dispositions(lines: DataFrame, table: str) -> DataFrame:
     return reasoned.unionByName(malformed)
 
 
-def build_warehouse(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
+def build_warehouse(
+    spark: SparkSession, lines: DataFrame, target: str, reports_as_of: dt.date | None = None
+) -> DataFrame:
     """Types every delivered line, publishes the eight tables as a new version, returns counts.
 
     Each table's lines are typed once into a dispositions table inside the
     version folder (cutting the lineage back to the text), and the published
     table and the quarantine are split from it.  The result has one row per
     table: data lines read, rows published and rows quarantined
-    (lines_read = rows_published + rows_quarantined).
+    (lines_read = rows_published + rows_quarantined).  With ``reports_as_of``
+    the three reports, as of that day, are published together with the tables.
     """
     version = _new_version()
     base = f"{target.rstrip('/')}/{version}"
@@ -87,6 +91,14 @@ def build_warehouse(spark: SparkSession, lines: DataFrame, target: str) -> DataF
             "file_name", "line_no", "reason", F.lit(table).alias("table_name")
         )
         held.write.mode("append").parquet(f"{base}/{QUARANTINE}")
+    if reports_as_of is not None:
+        wh = _open_version(spark, base)
+        for name, report in (
+            (reports.PATIENT_REPORT, reports.report_patients(wh, reports_as_of)),
+            (reports.PROVIDER_REPORT, reports.report_providers(wh)),
+            (reports.DEPARTMENT_REPORT, reports.report_departments(wh)),
+        ):
+            report.write.parquet(f"{base}/{REPORTS}/{name}")
     record = spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA)
     record.write.mode("append").parquet(f"{target.rstrip('/')}/{COMMITS}")
     return load_counts(spark, base)
@@ -121,12 +133,24 @@ def latest_version(spark: SparkSession, target: str) -> str | None:
     return commits.agg(F.max("version")).first()[0]
 
 
-def open_published(spark: SparkSession, target: str) -> Warehouse:
-    """The star as of the newest committed build under ``target``."""
+def _published_folder(spark: SparkSession, target: str) -> str:
     version = latest_version(spark, target)
     if version is None:
         raise FileNotFoundError(f"no committed build under {target}")
-    base = f"{target.rstrip('/')}/{version}"
+    return f"{target.rstrip('/')}/{version}"
+
+
+def open_published(spark: SparkSession, target: str) -> Warehouse:
+    """The star as of the newest committed build under ``target``."""
+    return _open_version(spark, _published_folder(spark, target))
+
+
+def published_report(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """A report saved with the newest committed build, for sessions that did not build it."""
+    return spark.read.parquet(f"{_published_folder(spark, target)}/{REPORTS}/{name}")
+
+
+def _open_version(spark: SparkSession, base: str) -> Warehouse:
     return Warehouse(
         **{
             name: spark.read.schema(model.SCHEMAS[name]).parquet(f"{base}/{name}.parquet")
@@ -140,25 +164,30 @@ def quarantined_rows(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(f"{target.rstrip('/')}/{latest_version(spark, target)}/{QUARANTINE}")
 
 
+def _published_sql(table: str) -> str:
+    """The typed rows of ``table`` that a build publishes."""
+    typed = loading.TYPED_VISIT_LINES_SQL if table == model.VISITS else loading.typed_table_sql(table)
+    wide = " OR ".join(f"coalesce(length({c}) > {w}, false)" for c, w in model.WIDTHS[table].items())
+    if table == model.VISITS:
+        publishable = f"NOT ({wide})"
+    else:
+        key = model.KEYS[table]
+        publishable = (
+            f"{key} IS NOT NULL AND NOT ({wide}) AND {key} IN "
+            f"(SELECT {key} FROM ({typed}) WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) = 1)"
+        )
+    return f"SELECT * FROM ({typed}) WHERE {publishable}"
+
+
 def _build_counts_sql() -> str:
     parts = []
     for table in model.TABLES:
         folder = loading.FOLDER_OF[table]
-        typed = loading.TYPED_VISIT_LINES_SQL if table == model.VISITS else loading.typed_table_sql(table)
-        wide = " OR ".join(f"coalesce(length({c}) > {w}, false)" for c, w in model.WIDTHS[table].items())
-        if table == model.VISITS:
-            publishable = f"NOT ({wide})"
-        else:
-            key = model.KEYS[table]
-            publishable = (
-                f"{key} IS NOT NULL AND NOT ({wide}) AND {key} IN "
-                f"(SELECT {key} FROM ({typed}) WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) = 1)"
-            )
         read = (
             f"(SELECT count(*) FROM extract_lines WHERE line_no > 1 "
             f"AND split_part(file_name, '/', 1) = '{folder}')"
         )
-        published = f"(SELECT count(*) FROM ({typed}) WHERE {publishable})"
+        published = f"(SELECT count(*) FROM ({_published_sql(table)}))"
         parts.append(
             f"SELECT '{table}' AS table_name, {read}::BIGINT AS lines_read, {published}::BIGINT AS rows_published, "
             f"({read} - {published})::BIGINT AS rows_quarantined"
@@ -168,3 +197,9 @@ def _build_counts_sql() -> str:
 
 # Reference SQL (DuckDB) for the per-table counts of a full refresh.
 BUILD_WAREHOUSE_COUNTS_SQL = _build_counts_sql()
+
+# Reference SQL (DuckDB) for the department report over the published tables.
+PUBLISHED_DEPARTMENTS_SQL = f"""
+WITH visits AS ({_published_sql(model.VISITS)}), departments AS ({_published_sql(model.DEPARTMENTS)})
+SELECT * FROM ({reports.REPORT_DEPARTMENTS_SQL})
+"""

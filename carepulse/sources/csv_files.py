@@ -17,7 +17,9 @@ Reading is split by file and by block, so a delivery loads in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import quote, urlsplit
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepulse import model
@@ -39,6 +41,34 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.join(headers, ["source_file", "place"], "left_anti").select("source_file", "line")
 
 
+def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """All lines of all files in a delivery folder: file_name within it, line_no, line and received_at.
+
+    Lines are numbered from 1 in each file, headers and blank lines included.
+    Only the line counts of input blocks are summed for this, so a file of any
+    size is read in parallel.  A table without files has no lines.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    )
+    blocks = lines.groupBy("path", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("own"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("before", F.coalesce(F.sum("own").over(earlier), F.lit(0))).drop("own")
+    root = quote(f"/{urlsplit(folder).path.strip('/')}/", safe="/=+,()'!*&$;:@~")
+    at = F.instr("path", F.lit(root))
+    outside = F.raise_error(F.concat(F.lit(f"not below {root}: "), "path"))
+    return lines.join(blocks, ["path", "block"]).select(
+        F.when(at > 0, F.substring("path", at + len(root), F.length("path"))).otherwise(outside).alias("file_name"),
+        (F.col("before") + F.col("place") - F.col("first") + 1).alias("line_no"),
+        "line",
+        "received_at",
+    )
+
+
 def stage_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Raw text fields of ``table`` from the CSV file(s) at ``path``, bound by position, untyped.
 

@@ -6,6 +6,8 @@ import datetime as dt
 from decimal import Decimal
 
 from carepulse import model
+from carepulse.operators import reports
+from carepulse.plans import maintenance
 from carepulse.sources import csv_files
 
 # Made-up visit lines for the test: a CRLF file with a header spelled differently,
@@ -82,3 +84,36 @@ def test_a_file_read_in_many_splits_keeps_every_line_once(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert ids == list(range(1, 3001))
+
+
+def test_delivered_files_become_a_warehouse_and_reports(spark, tmp_path):
+    folder = tmp_path / "delivery"
+    # Made-up deliveries for the test: department 2 comes twice, one line is blank, no other table has files.
+    write(folder, "2024 01/a.csv", VISITS_A.replace("\r\n1/6", "\r\n\r\n1/6"))
+    (folder / "departments").mkdir()
+    (folder / "departments" / "d.csv").write_text("id,name\n4,Cardiology\n2,Renal\n2,Kidney\n")
+
+    lines = {(r.file_name, r.line_no): r.line for r in csv_files.read_delivery(spark, str(folder)).collect()}
+    assert lines[("departments/d.csv", 1)] == "id,name"
+    assert lines[("departments/d.csv", 4)] == "2,Kidney"
+    assert len(lines) == 9 and [line for (name, no), line in lines.items() if "visits" in name and no == 4] == ["\r"]
+
+    first = maintenance.report_from_files(spark, str(folder)).collect()
+    assert [(r.department_id, r.department, r.total_visits, r.unique_patients) for r in first] == [(4, "Cardiology", 2, 2)]
+    assert maintenance.report_from_files(spark, str(folder)).collect() == first
+    write(folder, "b.csv", VISITS_B)
+    assert maintenance.report_from_files(spark, str(folder)).first().total_visits == 3
+    patients = maintenance.saved_report(spark, str(folder), reports.PATIENT_REPORT)
+    assert {r.patient_id for r in patients.collect()} == {12, 16}
+
+
+def test_lines_are_numbered_across_input_splits(spark, tmp_path):
+    # Made-up department lines, enough to span many small input splits.
+    write(tmp_path, "d.csv", "".join(f"{i},Department {i}\n" for i in range(1, 3001)))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = csv_files.read_delivery(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert len(rows) == 3000 and all(r.line.startswith(f"{r.line_no},") for r in rows)
