@@ -56,3 +56,11 @@ def test_cost_quantiles_within_rank_error(spark, folder):
     for r in got:
         lo, hi = max(1, int(r.quantile * n - 0.01 * n)), min(n, int(r.quantile * n + 0.01 * n) + 1)
         assert r.cost in costs[lo - 1 : hi]
+
+
+def test_estimates_of_an_empty_table(spark):
+    wh = open_warehouse(spark, scale_dir("sf0.001"))
+    empty = Warehouse(**{**wh.__dict__, "visits": wh.visits.limit(0)})
+    assert approximate.approx_patients_seen(empty).first()[0] == 0
+    assert approximate.approx_monthly_patients(empty).count() == 0
+    assert [tuple(r) for r in approximate.cost_quantiles(empty).collect()] == [(q, None) for q in approximate.QUANTILES]
