@@ -2,8 +2,8 @@
 
 Lines such as menus, notices and templates say nothing about the document they
 stand in.  Every normalised line is hashed, the documents that hold it are
-counted per host, and lines above a limit are taken out.  A document that is
-left with too little of its text is rejected.
+counted per host, and lines that too large a share of them hold are taken out.
+A document that is left with too little of its text is rejected.
 """
 
 from __future__ import annotations
@@ -15,7 +15,10 @@ from carepulse.llm.common import SPACES, WORD, ascii_lower, keep, read_documents
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# A line in more documents of one host than this is boilerplate.
+# A line is boilerplate in more than this share of a host's documents, and in more than a few of them.
+MAX_HOST_PERCENT = 1
+MIN_DOCUMENTS_PER_HOST = 5
+# In more documents of one host than this it is boilerplate, however small their share.
 MAX_DOCUMENTS_PER_HOST = 1000
 # Rejected if boilerplate lines hold more than this share of a document's words.
 MAX_REMOVED_SHARE = 0.8
@@ -90,11 +93,21 @@ def judged(
     )
     lines = stats.select("row", "host", F.explode("lines").alias("line")).select("row", "host", "line.*")
     per_document = stats.select("host", F.explode(F.array_distinct(F.transform("lines", lambda x: x["line"]))).alias("line"))
-    common = keep(
+    hosts = keep(
+        stats.groupBy(F.col("host").alias("common_host")).agg(F.count(F.lit(1)).alias("host_documents")), "host-sizes"
+    )
+    shared = (
         per_document.groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("documents"))
-        .where(F.col("documents") > max_documents)
-        .select(F.col("host").alias("common_host"), F.col("line").alias("common_line")),
+        .where(F.col("documents") > min(MIN_DOCUMENTS_PER_HOST, max_documents))
+    )
+    large_share = (F.col("documents") > MIN_DOCUMENTS_PER_HOST) & (
+        100 * F.col("documents") > MAX_HOST_PERCENT * F.col("host_documents")
+    )
+    common = keep(
+        shared.join(hosts, F.col("host").eqNullSafe(F.col("common_host")))
+        .where(large_share | (F.col("documents") > max_documents))
+        .select("common_host", F.col("line").alias("common_line")),
         "common-lines",
     )
     removed = (

@@ -279,6 +279,19 @@ def test_quality_rules(documents, rows):
     assert found[0].removed_words == 10 and not found[0].kept and found[30].kept
 
 
+def test_template_documents_of_a_small_host_are_rejected(spark):
+    # Templates and articles made up for this test.
+    line = lambda name: " ".join(f"{name}{i}" for i in range(30))
+    template = [f"{line('menu')}\n{line('notice')}\n{line('terms')}\nitem {i}" for i in range(12)]
+    clean = [f"{line(f'a{i}x')}\n{line(f'b{i}x')}\n{line('menu')}" for i in range(30)]
+    rows = [(i, text, host) for host in ("small", None) for i, text in enumerate(template + clean, 100 * (host is None))]
+    # The same template in a few documents of another host is no boilerplate there.
+    rows += [(200 + i, text, "other") for i, text in enumerate(template[:3])]
+    found = collected(line_quality.judged(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert not any(row.base_failed for row in found.values())
+    assert {doc for doc, row in found.items() if not row.kept} == {*range(12), *range(100, 112)}
+
+
 def test_lattice_sums_all_segmentations():
     pieces = {p.encode(): math.log(q) for p, q in {"a": 0.2, "b": 0.1, "ab": 0.3, "ba": 0.05, "aba": 0.15, "bb": 0.1}.items()}
 
