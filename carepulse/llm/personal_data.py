@@ -2,10 +2,11 @@
 
 E-mail addresses, IP addresses, card and phone numbers are found by format.
 They are the seeds of a bootstrap: the word before a seed is a lexical pattern,
-and so is the word before any other long number.  Patterns and the values they
-introduce form a graph, on which scores spread from the seeds: a pattern is as
-good as the values behind it, a value as good as its best pattern.  Values
-that only trusted patterns introduce are reported as further identifiers.
+and whatever else follows such a word may be an identifier too.  Patterns and
+the values they introduce form a graph, on which scores spread from the seeds:
+a pattern is as good as the values behind it, a value as good as its best
+pattern.  Values behind trusted patterns are reported as further identifiers,
+whatever their form, but not words that mostly stand elsewhere.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.llm.common import ascii_lower, keep, read_documents, text_of
+from carepulse.llm.common import SPACES, ascii_lower, keep, read_documents, text_of
 
 # Formats.  Runs are matched possessively from where they begin (or where the last match ended), which
 # finds the leftmost matches without trying every later start inside a long run.
@@ -25,9 +26,13 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IP_PARTS = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 
-# A word followed by a value with at least six digits in a row, and that value.
-INTRODUCED = r"(?<!\S)\S++\s++(?=[\"'(]?[A-Za-z0-9._+-]*?[0-9]{6})"
-VALUE = r"^[\"'(]?([A-Za-z0-9._+-]+)"
+# Between a word with the white space after it, and the next word.
+NEXT_WORD = r"(?<=\s)(?=\S)"
+# Punctuation around a value.
+OPENING = "\"'([{<" + SPACES
+CLOSING = "\"')]}>.,;:!?" + SPACES
+# Stands for every character of a span found by format.
+MASK = "\0"
 
 # Kinds in the order in which spans are listed; "id" are the identifiers found by context.
 KINDS = ("email", "ip", "card", "phone")
@@ -36,6 +41,8 @@ ROUNDS = 3
 MIN_SEEDS = 5
 MIN_CONFIDENCE = 0.8
 CONTEXT_CHARS = 60
+# A value with at least this share of its occurrences behind trusted patterns is an identifier everywhere.
+MIN_INTRODUCED_SHARE = 0.5
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -78,7 +85,7 @@ def _is_kind(kind: str):
 
 
 def located(documents: DataFrame) -> DataFrame:
-    """Per row: doc_id, spans of the four formats, and other introduced values (``others``) outside them."""
+    """Per row: doc_id, spans of the four formats, and the text with those spans masked (``rest``)."""
     text = documents.select("doc_id", text_of().alias("text"))
     needs = {"email": F.col("text").contains("@"), "phone": F.col("text").contains("+")}
     patterns = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE}
@@ -90,7 +97,7 @@ def located(documents: DataFrame) -> DataFrame:
     def before(at: Column) -> Column:
         """The last word before a position."""
         near = F.substring(F.col("text"), F.greatest(at - CONTEXT_CHARS, F.lit(0)) + 1, F.least(at, F.lit(CONTEXT_CHARS)))
-        return ascii_lower(F.regexp_extract(near, r"(\S+)\s+\S*$", 1))
+        return ascii_lower(F.regexp_extract(near, r"(\S+)\s+\S*\z", 1))
 
     def labelled(kind: str):
         return lambda s: F.struct(
@@ -100,48 +107,88 @@ def located(documents: DataFrame) -> DataFrame:
 
     base = F.concat(*[F.transform(f"_{kind}", labelled(kind)) for kind in KINDS])
 
-    def introduced(s: Column) -> Column:
-        value = F.regexp_extract(F.substring(F.col("text"), s["end"] + 1, F.lit(4 * CONTEXT_CHARS)), VALUE, 1)
-        lead = F.when(F.substring(F.col("text"), s["end"] + 1, F.lit(1)).isin('"', "'", "("), 1).otherwise(0)
-        return F.struct(
-            (s["end"] + lead).alias("start"), (s["end"] + lead + F.char_length(value)).alias("end"),
-            value.alias("value"), ascii_lower(F.regexp_replace(s["value"], r"\s+$", "")).alias("pattern"),
+    def masked(rest: Column, span: Column) -> Column:
+        return F.concat(
+            F.substring(rest, F.lit(1), span["start"]),
+            F.repeat(F.lit(MASK), span["end"] - span["start"]),
+            F.substring(rest, span["end"] + 1, F.char_length(rest)),
         )
 
-    others = F.when(
-        F.col("text").rlike("[0-9]{6}"), F.transform(_matches(F.col("text"), INTRODUCED), introduced)
-    )
-    free = F.filter(
-        others,
-        lambda o: ~F.exists("base", lambda b: (b["start"] < o["end"]) & (b["end"] > o["start"])),
+    return text.withColumn("base", base).select("doc_id", "base", F.aggregate("base", F.col("text"), masked).alias("rest"))
+
+
+def _value(word: Column) -> Column:
+    return F.rtrim(F.ltrim(word, F.lit(OPENING)), F.lit(CLOSING))
+
+
+def introduced_values(spans: DataFrame) -> DataFrame:
+    """Every word outside the spans found by format: row, place among the words, the word before it, and its value."""
+    split = spans.select("row", F.split("rest", NEXT_WORD, -1).alias("words"))
+    pairs = F.transform("words", lambda word, i: F.struct(F.get("words", i - 1).alias("before"), word.alias("word")))
+    return (
+        split.select("row", F.posexplode(pairs).alias("place", "pair"))
+        .where(~F.col("pair.word").contains(MASK))
+        .select(
+            "row", "place", ascii_lower(F.btrim("pair.before", F.lit(SPACES))).alias("pattern"),
+            _value(F.col("pair.word")).alias("value"),
+        )
+        .where("value != ''")
     )
-    return text.withColumn("base", base).withColumn("others", free).select("doc_id", "base", "others")
 
 
 def trusted_values(seeds: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Candidate values (pattern, value) that patterns learnt from ``seeds`` introduce with confidence.
+    """The (pattern, value) pairs of ``candidates`` whose pattern, learnt from ``seeds``, is trusted.
 
     A pattern counts only with ``MIN_SEEDS`` different seed values behind it.
     """
+    seeded = keep(
+        seeds.where("pattern != ''").groupBy("pattern").agg(F.count_distinct("value").alias("seeds"))
+        .where(F.col("seeds") >= MIN_SEEDS).select("pattern"),
+        "seeded-patterns",
+    )
+    seeds, candidates = (side.join(seeded, "pattern", "left_semi") for side in (seeds, candidates))
     both = seeds.select("pattern", "value", F.lit(1.0).alias("seed")).unionByName(
         candidates.select("pattern", "value", F.lit(0.0).alias("seed"))
     )
     edges = keep(
-        both.where("pattern != ''").groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "pattern-graph"
+        both.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "pattern-graph"
     )
     scores = edges.groupBy("value").agg(F.max("seed").alias("score"))
     for _ in range(ROUNDS):
-        patterns = (
+        patterns = keep(
             edges.join(scores, "value")
             .groupBy("pattern")
-            .agg((F.sum("score") / (F.count(F.lit(1)) + 1)).alias("confidence"), F.sum("seed").alias("seeds"))
-            .where(F.col("seeds") >= MIN_SEEDS)
+            .agg((F.sum("score") / (F.count(F.lit(1)) + 1)).alias("confidence")),
+            "pattern-scores",
         )
-        reached = edges.join(patterns, "pattern").groupBy("value").agg(
+        scores = edges.join(patterns, "pattern").groupBy("value").agg(
             F.greatest(F.max("seed"), F.max("confidence")).alias("score")
         )
-        scores = keep(reached, "value-scores")
-    return scores.where(F.col("score") >= MIN_CONFIDENCE).select("value")
+    trusted = patterns.where(F.col("confidence") >= MIN_CONFIDENCE)
+    return keep(
+        edges.where("seed = 0").join(trusted, "pattern", "left_semi").select("pattern", "value"), "trusted-values"
+    )
+
+
+def identifiers(words: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The places of trusted values among ``words``.
+
+    A value that mostly stands behind trusted patterns, or has a long number, is
+    reported wherever it stands.  Any other value with a digit is reported only
+    behind a trusted pattern, and a word without digits not at all.
+    """
+    patterns = trusted.select("pattern").distinct().withColumn("introduced", F.lit(1))
+    places = keep(
+        words.join(trusted.select("value"), "value", "left_semi").join(patterns, "pattern", "left").fillna(0, ["introduced"]),
+        "value-places",
+    )
+    own = keep(
+        places.groupBy("value").agg(F.avg("introduced").alias("share")).where(F.col("share") >= MIN_INTRODUCED_SHARE),
+        "own-values",
+    )
+    anywhere = F.col("share").isNotNull() | F.col("value").rlike("[0-9]{6}")
+    behind = (F.col("introduced") == 1) & F.col("value").rlike("[0-9]")
+    return places.join(own, "value", "left").where(anywhere | behind).select("row", "place")
 
 
 def personal_spans(documents: DataFrame) -> DataFrame:
@@ -153,10 +200,23 @@ def personal_spans(documents: DataFrame) -> DataFrame:
     """
     spans = keep(located(documents).withColumn("row", F.monotonically_increasing_id()), "personal-spans")
     seeds = spans.select(F.explode("base").alias("s")).select("s.pattern", "s.value")
-    others = spans.select("row", F.explode("others").alias("s")).select("row", "s.*")
-    trusted = trusted_values(seeds, others)
-    span = F.struct(F.lit("id").alias("kind"), "start", "end", "value")
-    found = others.join(trusted, "value", "left_semi").groupBy("row").agg(F.collect_list(span).alias("found"))
+    words = introduced_values(spans)
+    places = identifiers(words, trusted_values(seeds, words.select("pattern", "value")))
+    found = (
+        places.groupBy("row").agg(F.collect_list("place").alias("places"))
+        .join(spans.select("row", F.split("rest", NEXT_WORD, -1).alias("words")), "row")
+    )
+
+    def span(place: Column) -> Column:
+        word = F.get("words", place)
+        before = F.char_length(F.array_join(F.slice("words", F.lit(1), place), ""))
+        start = before + F.char_length(word) - F.char_length(F.ltrim(word, F.lit(OPENING)))
+        value = _value(word)
+        return F.struct(
+            F.lit("id").alias("kind"), start.alias("start"), (start + F.char_length(value)).alias("end"), value.alias("value")
+        )
+
+    found = found.select("row", F.transform("places", span).alias("found"))
     plain = F.transform("base", lambda s: F.struct(s["kind"], s["start"], s["end"], s["value"]))
     none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
     return spans.join(found, "row", "left").select(

@@ -222,6 +222,19 @@ def test_personal_data_by_format_and_by_context(spark):
     assert spans[14] == [("id", "12345678")]
 
 
+def test_identifiers_of_any_form_are_found_behind_trusted_words(spark):
+    # Identifiers and names are made up for this test.
+    values = ["123-45-6789", "555-123-4567", "AB-12345", "jdoe_smith"]
+    texts = [f"é the  member\n10.{i}.30.40 came" for i in range(60)]
+    texts += [f'é the  member\n"{value}", came' for value in values]
+    texts += ["the member came", "he came and left", "page 7 of 9, line 7", "the member 7 left", "see AB-12345."]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = collected(personal_data.personal_spans(documents))
+    spans = [[texts[d][s.start : s.end] for s in found[d].found] for d in range(60, len(texts))]
+    assert spans == [*([value] for value in values), [], [], [], ["7"], ["AB-12345"]]
+    assert all(s.value == texts[d][s.start : s.end] for d, row in found.items() for s in row.found)
+
+
 def test_packing_is_an_exact_round_trip(documents, rows, vocabulary):
     tokenizers = pytest.importorskip("tokenizers")
     tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
