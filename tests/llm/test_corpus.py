@@ -223,8 +223,9 @@ def test_personal_data_by_format_and_by_context(spark):
 
 
 def test_identifiers_of_any_form_are_found_behind_trusted_words(spark):
-    # Identifiers and names are made up for this test.
-    values = ["123-45-6789", "555-123-4567", "AB-12345", "jdoe_smith"]
+    # Identifiers, names and the access token are made up for this test.
+    token = "eyJ" + "aB3_" * 100
+    values = ["123-45-6789", "555-123-4567", "AB-12345", "jdoe_smith", f"{token}.one", f"{token}.two"]
     texts = [f"é the  member\n10.{i}.30.40 came" for i in range(60)]
     texts += [f'é the  member\n"{value}", came' for value in values]
     texts += ["the member came", "he came and left", "page 7 of 9, line 7", "the member 7 left", "see AB-12345."]
