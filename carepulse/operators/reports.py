@@ -59,7 +59,12 @@ def report_patients(wh: Warehouse, as_of: dt.date | None = None) -> DataFrame:
             F.max("date_of_visit").alias("last_visit"),
         )
     )
-    people = wh.patients.select("patient_id", "patient_name", "gender", "age", "race")
+    return finish_patients(per_patient, wh.patients, as_of)
+
+
+def finish_patients(per_patient: DataFrame, patients: DataFrame, as_of: dt.date | None) -> DataFrame:
+    """The patient report from sums per patient."""
+    people = patients.select("patient_id", "patient_name", "gender", "age", "race")
     joined = per_patient.join(people, on="patient_id", how="left")
     return joined.select(
         "patient_id",
@@ -96,7 +101,12 @@ def report_providers(wh: Warehouse) -> DataFrame:
         F.sum(stay.cast("long")).alias("stay_sum"),
         F.count(stay).alias("stays"),
     )
-    staff = wh.providers.select("provider_id", "provider_name", "nationality", F.col("age").alias("provider_age"))
+    return finish_providers(per_provider, wh.providers)
+
+
+def finish_providers(per_provider: DataFrame, providers: DataFrame) -> DataFrame:
+    """The provider report from sums per provider."""
+    staff = providers.select("provider_id", "provider_name", "nationality", F.col("age").alias("provider_age"))
     joined = per_provider.join(staff, on="provider_id", how="left")
     return joined.select(
         "provider_id",
@@ -117,12 +127,17 @@ def report_providers(wh: Warehouse) -> DataFrame:
 
 def report_departments(wh: Warehouse) -> DataFrame:
     """Demand, value, quality, payment risk and share of billing per department row."""
-    lookup = wh.departments.select(F.col("department_id").alias("dept_key"), F.col("department").alias("dept_name"))
     per_patient = wh.visits.groupBy("department_id", "patient_id").agg(
         F.count(F.lit(1)).alias("total_visits"),
         F.sum(M.visit_cost()).alias("total_billed"),
         *[PARTIALS[name]().alias(name) for name in ("score_sum", "scored", "emergencies", "pending")],
     )
+    return finish_departments(per_patient, wh.departments)
+
+
+def finish_departments(per_patient: DataFrame, departments: DataFrame) -> DataFrame:
+    """The department report from sums per department and patient."""
+    lookup = departments.select(F.col("department_id").alias("dept_key"), F.col("department").alias("dept_name"))
     joined = lookup_join(per_patient, lookup, "department_id", "dept_key")
     sums = ("total_visits", "total_billed", "score_sum", "scored", "emergencies", "pending")
     per_department = joined.groupBy(F.col("dept_key").alias("department_id"), F.col("dept_name").alias("department")).agg(

@@ -18,6 +18,8 @@ from carepulse.operators import (
     explore,
     headline,
     operations,
+    patient_paths,
+    person_matching,
     profiling,
     ranking,
     reports,
@@ -111,11 +113,21 @@ bed_census = _on(care_flow.bed_census)
 patient_cohorts = _on(care_flow.patient_cohorts)
 provider_case_mix = _on(care_flow.provider_case_mix)
 
+comorbid_diagnoses = _on(patient_paths.comorbid_diagnoses)
+care_episodes = _on(patient_paths.care_episodes)
+time_to_return = _on(patient_paths.time_to_return)
+stay_overlaps = _on(patient_paths.stay_overlaps)
+
 approx_patients_seen = _on(approximate.approx_patients_seen)
 approx_monthly_patients = _on(approximate.approx_monthly_patients)
 cost_quantiles = _on(approximate.cost_quantiles)
 
 
+def patient_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Which patient ids belong to one person."""
+    return person_matching.patient_matches(open_warehouse(spark, root).patients)
+
+
 def report_patients(spark: SparkSession, root: str) -> DataFrame:
     """The patient report, defined as the view ``report_patients`` and read back from it."""
     reports.report_patients(open_warehouse(spark, root), REPORT_AS_OF).createOrReplaceTempView(

@@ -16,17 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse import model
-from carepulse.operators import loading, merge, profiling, reports
+from carepulse.operators import forecast, loading, merge, patient_history as history, profiling, reports, visit_cleaning
 from carepulse.plans import warehouse_build
 from carepulse.plans.analyses import REPORT_AS_OF
 from carepulse.plans.loading import EXTRACT_TABLE, delivered_lines
-from carepulse.session import run_folder, table_folder
+from carepulse.session import run_folder, table_folder, written
 from carepulse.sources import csv_files, extracts
 from carepulse.sources.extracts import split_lines
 from carepulse.sources.warehouse import Warehouse, open_warehouse, read_table, table_path
 
 
 PATIENT_CHANGES = "patient_changes"
+PATIENT_HISTORY = "patient_history"
+# The held-out year of the forecast.
+FORECAST_YEAR = 2024
 
 
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
@@ -102,6 +105,52 @@ def merge_patient_extract(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{PATIENT_CHANGES}.parquet")
 
 
+def patient_history(spark: SparkSession, root: str) -> DataFrame:
+    """Applies the delivered patient records to the patient history, publishes it and returns it.
+
+    The first run starts from the patients under ``root``, later ones from the
+    history that the last run left.  Keys that were ignored because a delivery
+    holds several rows for them are published beside it.
+    """
+    target = table_folder(spark, "patient_history", root)
+    version = warehouse_build.latest_version(spark, target)
+    records = (
+        history.stored_records(read_table(spark, root, model.PATIENTS))
+        if version is None
+        else spark.read.parquet(f"{target}/{version}/{PATIENT_HISTORY}.parquet")
+    )
+    lines = extracts.read_extract_lines(spark, table_path(root, EXTRACT_TABLE))
+    single, ignored = history.single_records(delivered_patients(lines))
+    tables = {PATIENT_HISTORY: history.with_deliveries(records, single), "ignored_keys": ignored}
+    base = warehouse_build.publish_tables(spark, target, tables)
+    return spark.read.parquet(f"{base}/{PATIENT_HISTORY}.parquet")
+
+
+def visits_as_recorded(spark: SparkSession, root: str) -> DataFrame:
+    """Each visit with the patient details valid on its day, after bringing the patient history up to date."""
+    wh = open_warehouse(spark, root)
+    return history.visits_as_recorded(wh.visits, patient_history(spark, root), wh.cities)
+
+
+def clean_visits(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned visits, published as a table and read back."""
+    tables = {model.VISITS: visit_cleaning.clean_visits(read_table(spark, root, model.VISITS))}
+    base = warehouse_build.publish_tables(spark, table_folder(spark, "clean_visits", root), tables)
+    return spark.read.parquet(f"{base}/{model.VISITS}.parquet")
+
+
+def visit_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly visits per department in ``FORECAST_YEAR``, forecast from earlier years, beside those that came.
+
+    The forecast's error and that of repeating the year before are written
+    beside it.
+    """
+    monthly = written(forecast.monthly_visits(open_warehouse(spark, root)), "monthly-visits")
+    rows = written(forecast.compared(monthly, forecast.forecast(monthly, FORECAST_YEAR)), "visit-forecast")
+    forecast.errors(rows).write.parquet(f"{run_folder(spark, 'visit-forecast-errors')}/errors.parquet")
+    return rows.select("department", "visit_month", "actual_visits", "predicted_visits")
+
+
 def check_visit_domains(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-domain visit values, written as a report table and read back."""
     path = f"{run_folder(spark, 'visit_domains')}/visit_domain_violations.parquet"

@@ -104,6 +104,16 @@ def build_warehouse(
     return load_counts(spark, base)
 
 
+def publish_tables(spark: SparkSession, target: str, tables: dict[str, DataFrame]) -> str:
+    """Writes ``tables`` as a new version under ``target`` and commits it; returns the version's folder."""
+    version = _new_version()
+    for name, table in tables.items():
+        table.write.parquet(f"{target.rstrip('/')}/{version}/{name}.parquet")
+    record = spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA)
+    record.write.mode("append").parquet(f"{target.rstrip('/')}/{COMMITS}")
+    return f"{target.rstrip('/')}/{version}"
+
+
 def load_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per-table lines read, rows published and rows quarantined for one written version."""
     quarantine = spark.read.parquet(f"{base}/{QUARANTINE}")

@@ -14,7 +14,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -52,6 +52,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/carepulse/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written under the work folder and read back.
+
+    This cuts the lineage at a table that every executor can reach, and Spark
+    knows its size when it plans the joins that follow.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "carepulse") -> SparkSession:
     """A local session with the settings the jobs are tuned for."""
     return (
