@@ -11,6 +11,8 @@ whatever their form, but not words that mostly stand elsewhere.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ EMAIL = (
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
+PATTERNS = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE}
 IP_PARTS = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 
 # Between a word with the white space after it, and the next word.
@@ -36,29 +39,69 @@ MASK = "\0"
 
 # Kinds in the order in which spans are listed; "id" are the identifiers found by context.
 KINDS = ("email", "ip", "card", "phone")
+SPANS = "array<struct<start:int,end:int,value:string,gap:string>>"
+# Positions are added up in blocks of so many values.
+BLOCK = 128
 
 ROUNDS = 3
+# A pattern needs so many different seeds, and they must be at least this share of all that follows it.
 MIN_SEEDS = 5
+MIN_SEED_SHARE = 0.05
 MIN_CONFIDENCE = 0.8
-CONTEXT_CHARS = 60
 # A value with at least this share of its occurrences behind trusted patterns is an identifier everywhere.
 MIN_INTRODUCED_SHARE = 0.5
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches as (start, end, value), in code points."""
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("spans"))
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _placed(pairs: Column) -> Column:
+    """An array of (gap, value), which follow each other in a text, as (start, end, value, gap) in code points.
+
+    Positions are added up block by block, so the time hardly grows faster than the number of pairs.
+    """
+    none = F.array().cast("array<struct<start:int,end:int,value:string,gap:string>>")
 
-    def step(acc, pair):
+    def step(acc: Column, pair: Column) -> Column:
         begin = acc["at"] + F.char_length(pair["gap"])
         end = begin + F.char_length(pair["value"])
-        span = F.struct(begin.alias("start"), end.alias("end"), pair["value"].alias("value"))
+        span = F.struct(begin.alias("start"), end.alias("end"), pair["value"].alias("value"), pair["gap"].alias("gap"))
         return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
 
-    pairs = F.zip_with(F.slice(gaps, 1, F.size(values)), values, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
-    return F.when(F.size(values) > 0, F.aggregate(pairs, start, step)["spans"]).otherwise(start["spans"])
+    def all_blocks(pairs: Column) -> Column:
+        def block(acc: Column, number: Column) -> Column:
+            own = F.slice(pairs, number * BLOCK + 1, F.lit(BLOCK))
+            placed = F.aggregate(own, F.struct(acc["at"].alias("at"), none.alias("spans")), step)
+            return _bound(placed, lambda p: F.struct(
+                p["at"].alias("at"), F.concat(acc["blocks"], F.array(p["spans"])).alias("blocks")
+            ))
+
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("blocks"))
+        blocks = F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / BLOCK).cast("int"))
+        return F.when(F.size(pairs) > 0, F.flatten(F.aggregate(blocks, start, block)["blocks"])).otherwise(none)
+
+    return _bound(pairs, all_blocks)
+
+
+def _matches(text: Column, pattern: str) -> Column:
+    """Leftmost non-overlapping matches, each with the text since the match before it as ``gap``."""
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    gaps = F.split(text, pattern, -1)
+    pairs = F.zip_with(gaps, values, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
+    return _placed(F.filter(pairs, lambda pair: pair["value"].isNotNull()))
+
+
+def _masked(text: Column, kind: str) -> Column:
+    """The text with a mask over the values of one kind, as long as before."""
+    values = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
+
+    def covered(gap: Column, value: Column) -> Column:
+        mask = F.when(_valid(kind, value), F.repeat(F.lit(MASK), F.char_length(value))).otherwise(value)
+        return F.concat(gap, F.coalesce(mask, F.lit("")))
+
+    return F.array_join(F.zip_with(F.split(text, PATTERNS[kind], -1), values, covered), "")
 
 
 def _digits(value: Column) -> Column:
@@ -88,33 +131,25 @@ def located(documents: DataFrame) -> DataFrame:
     """Per row: doc_id, spans of the four formats, and the text with those spans masked (``rest``)."""
     text = documents.select("doc_id", text_of().alias("text"))
     needs = {"email": F.col("text").contains("@"), "phone": F.col("text").contains("+")}
-    patterns = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE}
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    none = F.array().cast(SPANS)
     for kind in KINDS:
-        found = F.filter(_matches(F.col("text"), patterns[kind]), _is_valid(kind))
+        found = F.filter(_matches(F.col("text"), PATTERNS[kind]), _is_valid(kind))
         text = text.withColumn(f"_{kind}", F.when(needs.get(kind, F.lit(True)), found).otherwise(none))
 
-    def before(at: Column) -> Column:
-        """The last word before a position."""
-        near = F.substring(F.col("text"), F.greatest(at - CONTEXT_CHARS, F.lit(0)) + 1, F.least(at, F.lit(CONTEXT_CHARS)))
-        return ascii_lower(F.regexp_extract(near, r"(\S+)\s+\S*\z", 1))
-
     def labelled(kind: str):
         return lambda s: F.struct(
             F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
-            before(s["start"]).alias("pattern"),
+            # The last whole word before the value.
+            ascii_lower(F.coalesce(F.try_element_at(F.split(s["gap"], r"\s+"), F.lit(-2)), F.lit(""))).alias("pattern"),
         )
 
-    base = F.concat(*[F.transform(f"_{kind}", labelled(kind)) for kind in KINDS])
-
-    def masked(rest: Column, span: Column) -> Column:
-        return F.concat(
-            F.substring(rest, F.lit(1), span["start"]),
-            F.repeat(F.lit(MASK), span["end"] - span["start"]),
-            F.substring(rest, span["end"] + 1, F.char_length(rest)),
-        )
+    def without(kind: str):
+        return lambda rest: F.when(F.size(f"_{kind}") > 0, _masked(rest, kind)).otherwise(rest)
 
-    return text.withColumn("base", base).select("doc_id", "base", F.aggregate("base", F.col("text"), masked).alias("rest"))
+    base, rest = F.concat(*[F.transform(f"_{kind}", labelled(kind)) for kind in KINDS]), F.col("text")
+    for kind in KINDS:
+        rest = _bound(rest, without(kind))
+    return text.select("doc_id", base.alias("base"), rest.alias("rest"))
 
 
 def _value(word: Column) -> Column:
@@ -136,14 +171,29 @@ def introduced_values(spans: DataFrame) -> DataFrame:
     )
 
 
-def trusted_values(seeds: DataFrame, candidates: DataFrame) -> DataFrame:
+def word_uses(spans: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(pattern, uses): how often the ``wanted`` patterns stand in the texts."""
+    words = spans.select(F.explode(F.split("rest", NEXT_WORD, -1)).alias("word"))
+    words = words.select(ascii_lower(F.btrim("word", F.lit(SPACES))).alias("pattern"))
+    return words.join(wanted, "pattern", "left_semi").groupBy("pattern").agg(F.count(F.lit(1)).alias("uses"))
+
+
+def trusted_values(spans: DataFrame, seeds: DataFrame, candidates: DataFrame) -> DataFrame:
     """The (pattern, value) pairs of ``candidates`` whose pattern, learnt from ``seeds``, is trusted.
 
-    A pattern counts only with ``MIN_SEEDS`` different seed values behind it.
+    Words that seeds follow by chance only are left out before the graph is
+    built: most of what follows them is no identifier, so they could never be
+    trusted, and with more text nearly every common word is one of them.
     """
+    frequent = keep(
+        seeds.where("pattern != ''").groupBy("pattern")
+        .agg(F.count_distinct("value").alias("different"), F.count(F.lit(1)).alias("seeds"))
+        .where(F.col("different") >= MIN_SEEDS),
+        "frequent-patterns",
+    )
     seeded = keep(
-        seeds.where("pattern != ''").groupBy("pattern").agg(F.count_distinct("value").alias("seeds"))
-        .where(F.col("seeds") >= MIN_SEEDS).select("pattern"),
+        frequent.join(word_uses(spans, frequent), "pattern", "left")
+        .where(F.col("seeds") >= MIN_SEED_SHARE * F.coalesce("uses", "seeds")).select("pattern"),
         "seeded-patterns",
     )
     seeds, candidates = (side.join(seeded, "pattern", "left_semi") for side in (seeds, candidates))
@@ -201,20 +251,24 @@ def personal_spans(documents: DataFrame) -> DataFrame:
     spans = keep(located(documents).withColumn("row", F.monotonically_increasing_id()), "personal-spans")
     seeds = spans.select(F.explode("base").alias("s")).select("s.pattern", "s.value")
     words = introduced_values(spans)
-    places = identifiers(words, trusted_values(seeds, words.select("pattern", "value")))
-    found = (
-        places.groupBy("row").agg(F.collect_list("place").alias("places"))
-        .join(spans.select("row", F.split("rest", NEXT_WORD, -1).alias("words")), "row")
-    )
+    places = identifiers(words, trusted_values(spans, seeds, words.select("pattern", "value")))
+    places = keep(places.groupBy("row").agg(F.collect_list("place").alias("places")), "identifier-places")
+
+    def word_of(word: Column) -> Column:
+        return F.struct(F.lit("").alias("gap"), word.alias("value"))
+
+    # Words are placed in the documents that need it only.
+    needed = spans.join(places, "row", "left_semi")
+    placed = needed.select("row", _placed(F.transform(F.split("rest", NEXT_WORD, -1), word_of)).alias("words"))
+    found = places.join(placed, "row")
 
     def span(place: Column) -> Column:
-        word = F.get("words", place)
-        before = F.char_length(F.array_join(F.slice("words", F.lit(1), place), ""))
-        start = before + F.char_length(word) - F.char_length(F.ltrim(word, F.lit(OPENING)))
-        value = _value(word)
-        return F.struct(
-            F.lit("id").alias("kind"), start.alias("start"), (start + F.char_length(value)).alias("end"), value.alias("value")
-        )
+        return _bound(F.get("words", place), lambda word: F.struct(
+            F.lit("id").alias("kind"),
+            (word["end"] - F.char_length(F.ltrim(word["value"], F.lit(OPENING)))).alias("start"),
+            (word["end"] - F.char_length(F.ltrim(word["value"], F.lit(OPENING))) + F.char_length(_value(word["value"]))).alias("end"),
+            _value(word["value"]).alias("value"),
+        ))
 
     found = found.select("row", F.transform("places", span).alias("found"))
     plain = F.transform("base", lambda s: F.struct(s["kind"], s["start"], s["end"], s["value"]))

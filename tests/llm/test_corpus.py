@@ -7,6 +7,8 @@ import itertools
 import math
 import os
 import random
+import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -236,6 +238,64 @@ def test_identifiers_of_any_form_are_found_behind_trusted_words(spark):
     assert all(s.value == texts[d][s.start : s.end] for d, row in found.items() for s in row.found)
 
 
+def plain_formats(text: str) -> dict[str, list[tuple[int, int]]]:
+    """Every match of the four formats, with failing ones dropped afterwards."""
+
+    def luhn(digits: str) -> bool:
+        own = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(d - 9 * (d > 9) for d in own) % 10 == 0
+
+    digits = lambda value: re.sub("[^0-9]", "", value)
+    formats = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(n) <= 255 for n in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 13 <= len(digits(v)) <= 19 and luhn(digits(v))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 9 <= len(digits(v)) <= 15),
+    }
+    return {k: [m.span() for m in re.finditer(p, text) if valid(m[0])] for k, (p, valid) in formats.items()}
+
+
+def test_personal_data_equals_plain_matching(spark):
+    rnd = random.Random(9)
+    # Fragments of addresses and numbers made up for this test.
+    parts = ["a.b", "@", "x-y", ".org", "é", " ", "10", ".", "255", "4111 1111 1111 1111", "-", "+", "1 (212) ", "555-0100", "\n", ",", "7"]
+    texts = ["".join(rnd.choices(parts, k=40)) for _ in range(400)] + [None, ""]
+    found = collected(personal_data.located(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    for doc, text in enumerate(texts):
+        own = {k: [(s.start, s.end) for s in found[doc].base if s.kind == k] for k in personal_data.KINDS}
+        assert own == plain_formats(text or ""), text
+        assert len(found[doc].rest) == len(text or "")
+
+
+def test_a_log_with_very_many_addresses_takes_seconds(spark):
+    # Addresses and account numbers made up for this test.
+    text = "".join(f"é u{i}@h.example account AB-{i} from 10.0.{i % 250}.7\n" for i in range(16_000))
+    start = time.monotonic()
+    row = personal_data.personal_spans(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert time.monotonic() - start < 60
+    assert len(row.base) == 32_000 and all(text[s.start : s.end] == s.value for s in row.base)
+
+
+def test_planted_identifiers_are_recalled(spark):
+    rnd = random.Random(6)
+    # Account numbers, addresses and filler made up for this test.
+    words = ["".join(rnd.choices("aeioubcd", k=5)) for _ in range(400)]
+    texts, planted = [], {}
+    for i in range(600):
+        own = rnd.choices(words, k=60)
+        if i % 3 == 0:
+            own[30:32] = ["account:", f"10.{i % 250}.{i // 250}.9"]
+        elif i % 3 == 1:
+            planted[i] = "".join(rnd.choices("ABCDEF", k=2)) + f"-{rnd.randrange(10**5, 10**6)}"
+            own[40:42] = ["Account:", planted[i]]
+        texts.append(" ".join(own))
+    texts = [t for t in texts] + [f"{w} 10.1.1.{i % 250}" for i, w in enumerate(words * 6)]  # chance neighbours of addresses
+    found = collected(personal_data.personal_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    values = {doc: [s.value for s in row.found] for doc, row in found.items()}
+    assert sum(values[doc] == [value] for doc, value in planted.items()) >= 0.9 * len(planted)
+    assert not any(own for doc, own in values.items() if doc not in planted)
+
+
 def test_packing_is_an_exact_round_trip(documents, rows, vocabulary):
     tokenizers = pytest.importorskip("tokenizers")
     tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
