@@ -15,12 +15,10 @@ from carepulse.llm.common import SPACES, WORD, ascii_lower, keep, read_documents
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# A line is boilerplate in more than this share of a host's documents, and in more than a few of them.
+# A line is boilerplate in more than this share of a host's documents, if these are more than a few.
 MAX_HOST_PERCENT = 1
-MIN_DOCUMENTS_PER_HOST = 5
-# In more documents of one host than this it is boilerplate, however small their share.
-MAX_DOCUMENTS_PER_HOST = 1000
-# Rejected if boilerplate lines hold more than this share of a document's words.
+MAX_DOCUMENTS_PER_HOST = 5
+# Rejected if boilerplate lines hold more than this share of a document's words, or leave too few of them.
 MAX_REMOVED_SHARE = 0.8
 
 
@@ -85,7 +83,8 @@ def judged(
 ) -> DataFrame:
     """One row per document with its statistics, ``base_failed``, ``removed_words`` and ``kept``.
 
-    A NULL text has no words and fails; documents with a NULL host form a host
+    A line stays if at most ``max_documents`` or ``MAX_HOST_PERCENT`` of its
+    host's documents hold it.  A NULL text has no words and fails; documents with a NULL host form a host
     of their own.  Repeated rows are judged like separate documents.
     """
     stats = keep(
@@ -99,14 +98,11 @@ def judged(
     shared = (
         per_document.groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("documents"))
-        .where(F.col("documents") > min(MIN_DOCUMENTS_PER_HOST, max_documents))
-    )
-    large_share = (F.col("documents") > MIN_DOCUMENTS_PER_HOST) & (
-        100 * F.col("documents") > MAX_HOST_PERCENT * F.col("host_documents")
+        .where(F.col("documents") > max_documents)
     )
     common = keep(
         shared.join(hosts, F.col("host").eqNullSafe(F.col("common_host")))
-        .where(large_share | (F.col("documents") > max_documents))
+        .where(100 * F.col("documents") > MAX_HOST_PERCENT * F.col("host_documents"))
         .select("common_host", F.col("line").alias("common_line")),
         "common-lines",
     )
@@ -118,13 +114,14 @@ def judged(
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
-    left = F.coalesce("removed_words", F.lit(0))
+    removed_words = F.coalesce("removed_words", F.lit(0))
+    depleted = (F.col("removed_words") > max_removed * F.col("n_words")) | (F.col("n_words") - F.col("removed_words") < MIN_WORDS)
     return (
         stats.drop("lines")
         .join(removed, "row", "left")
-        .withColumn("removed_words", left)
+        .withColumn("removed_words", removed_words)
         .withColumn("base_failed", failed)
-        .withColumn("kept", ~failed & (F.col("removed_words") <= max_removed * F.col("n_words")))
+        .withColumn("kept", ~failed & ~depleted)
         .drop("row", "host")
     )
 

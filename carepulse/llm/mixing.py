@@ -5,7 +5,8 @@ source is repeated more than ``max_epochs`` times: sources above that limit
 are clamped to it and their excess is shared among the others by weight, again
 and again until nobody is above (capped water-filling).  A source's target
 then becomes repetitions of its documents: a whole number for all of them, and
-one more for a seeded sample that fills the fraction left over.
+one more for a seeded sample that fills the fraction left over, the last few of
+which are chosen by size.
 """
 
 from __future__ import annotations
@@ -17,6 +18,10 @@ from carepulse.llm.common import keep, read_documents, text_of, word_count
 
 # Slots of the seeded order in which a source's documents are sampled; only one slot per source is sorted.
 SLOTS = 1024
+# So many times a source's largest document is left to documents chosen by size.
+CHOSEN = 4
+# So many documents of each order of magnitude are tried for the rest of a source's target.
+CHOICE = 64
 
 
 def cycled_weights(sources: DataFrame) -> DataFrame:
@@ -69,15 +74,15 @@ def with_copies(
 
     # One row per source and slot; everything below works on these sums and on single slots.
     slots = keep(
-        sizes.groupBy("source", _slot(F.col("order")).alias("slot")).agg(F.sum("size").alias("slot_size")),
+        sizes.groupBy("source", _slot(F.col("order")).alias("slot")).agg(F.sum("size").alias("slot_size"), F.max("size").alias("largest")),
         "mixing-slots",
     )
-    totals = slots.groupBy("source").agg(F.sum("slot_size").alias("source_size"))
+    totals = slots.groupBy("source").agg(F.sum("slot_size").alias("source_size"), F.max("largest").alias("largest"))
     given = cycled_weights(totals) if weights is None else weights.select("source", F.col("weight").cast("double"))
     given = given.withColumnRenamed("source", "_named")
     sources = keep(
         totals.join(given, F.col("source").eqNullSafe(F.col("_named")), "left").select(
-            "source", "source_size", F.coalesce("weight", F.lit(0.0)).alias("weight")
+            "source", "source_size", "largest", F.coalesce("weight", F.lit(0.0)).alias("weight")
         ),
         "mixing-sources",
     )
@@ -89,51 +94,90 @@ def with_copies(
         "whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     )
     targets = targets.withColumn("part", F.col("target") - F.col("whole") * F.col("source_size"))
+    # The last few documents are chosen by size, so that they end near the target.
+    targets = targets.withColumn("drawn", F.greatest(F.col("part") - CHOSEN * F.col("largest"), F.lit(0.0)))
 
-    # The slot in which the running size of the seeded order reaches the fraction to fill.
+    # The slot in which the running size of the seeded order reaches what is drawn.
     so_far = Window.partitionBy("source").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    running = slots.withColumn("before", F.coalesce(F.sum("slot_size").over(so_far), F.lit(0)))
+    running = slots.drop("largest").withColumn("before", F.coalesce(F.sum("slot_size").over(so_far), F.lit(0)))
     named = targets.withColumnRenamed("source", "_named")
     cuts = running.join(named, F.col("source").eqNullSafe(F.col("_named"))).where(
-        (F.col("before") < F.col("part")) & (F.col("before") + F.col("slot_size") >= F.col("part"))
+        (F.col("before") < F.col("drawn")) & (F.col("before") + F.col("slot_size") >= F.col("drawn"))
     )
     cuts = cuts.select(F.col("source").alias("_cut_source"), F.col("slot").alias("cut"), "before")
     plan = keep(
         targets.join(cuts, F.col("source").eqNullSafe(F.col("_cut_source")), "left").select(
-            F.col("source").alias("_named"), "source_size", "target", "whole", "part",
+            F.col("source").alias("_named"), "source_size", "target", "whole", "part", "drawn",
             F.coalesce("cut", F.lit(-1)).alias("cut"), "before",
         ),
         "mixing-plan",
     )
 
-    # Within that slot, documents join in order while each brings the sum nearer to the fraction.
-    edge = sizes.join(
-        plan, F.col("source").eqNullSafe(F.col("_named")) & (_slot(F.col("order")) == F.col("cut"))
-    ).groupBy("source", "order", "doc_id", "size", "before", "part").agg(F.count(F.lit(1)).alias("rows"))
-    earlier = Window.partitionBy("source").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    mass = F.col("size") * F.col("rows")
-    filled = F.col("before") + F.coalesce(F.sum(mass).over(earlier), F.lit(0))
-    picked = keep(
-        edge.withColumn("filled", filled)
-        .where(F.col("filled") + mass / 2 <= F.col("part"))
-        .select(F.col("source").alias("_edge_source"), F.col("order").alias("_edge_order")),
-        "mixing-edge",
-    ).distinct()
-
-    rows = documents.withColumn("_mix", F.struct(size.alias("size"), order.alias("order")))
-    joined = rows.join(plan, F.col("source").eqNullSafe(F.col("_named")), "left").join(
-        picked,
-        (F.col("_mix.order") == F.col("_edge_order")) & F.col("source").eqNullSafe(F.col("_edge_source")),
-        "left",
+    # Within that slot, documents join in order until the next one would exceed it.
+    in_source = F.col("source").eqNullSafe(F.col("_named"))
+    edge = sizes.join(plan, in_source & (_slot(F.col("order")) == F.col("cut"))).groupBy(
+        "source", "order", "doc_id", "size", "before", "drawn"
+    ).agg(F.count(F.lit(1)).alias("rows"))
+    up_to = Window.partitionBy("source").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    filled = edge.withColumn("filled", F.col("before") + F.sum(F.col("size") * F.col("rows")).over(up_to))
+    picked = keep(filled.where("filled <= drawn").select("source", "order", "filled"), "mixing-edge")
+    picked = keep(picked.select("source", "order").unionByName(_top_up(sizes, plan, picked)).distinct(), "mixing-picked")
+
+    # The documents travel as one column, so none of theirs can clash with those used here.
+    plan = plan.select("_named", F.struct("source_size", "target", "whole", "cut").alias("plan"))
+    picked = picked.select(F.col("source").alias("picked_source"), F.col("order").alias("picked_order"))
+    rows = documents.select(F.struct("*").alias("document"), F.col("source").alias("own_source"), size.alias("size"), order.alias("order"))
+    joined = rows.join(plan, F.col("own_source").eqNullSafe(F.col("_named")), "left").join(
+        picked, (F.col("order") == F.col("picked_order")) & F.col("own_source").eqNullSafe(F.col("picked_source")), "left"
     )
-    extra = (_slot(F.col("_mix.order")) < F.col("cut")) | F.col("_edge_order").isNotNull()
+    extra = (_slot(F.col("order")) < F.col("plan.cut")) | F.col("picked_order").isNotNull()
     mix = F.struct(
-        F.col("_mix.size").alias("size"),
-        F.col("source_size"),
-        F.col("target"),
-        (F.col("whole") + F.when(extra, 1).otherwise(0)).cast("long").alias("copies"),
+        "size",
+        F.col("plan.source_size").alias("source_size"),
+        F.col("plan.target").alias("target"),
+        (F.col("plan.whole") + F.when(extra, 1).otherwise(0)).cast("long").alias("copies"),
     )
-    return joined.select(*[F.col(c) for c in documents.columns if c != "_mix"], mix.alias("_mix"))
+    return joined.select(*[F.col("document")[c].alias(c) for c in documents.columns if c != "_mix"], mix.alias("_mix"))
+
+
+def _top_up(sizes: DataFrame, plan: DataFrame, picked: DataFrame) -> DataFrame:
+    """(source, order) of the documents that fill what the draw has left open.
+
+    The largest document that still fits comes first.  A few documents of every
+    order of magnitude are enough to choose from, whatever the source's size.
+    """
+    reached = picked.groupBy(F.col("source").alias("reached_source")).agg(F.max("filled").alias("filled"))
+    gaps = plan.join(reached, F.col("_named").eqNullSafe(F.col("reached_source")), "left").select(
+        "_named", "cut", (F.col("part") - F.coalesce("filled", "before", F.lit(0))).alias("gap")
+    )
+    taken = picked.select(F.col("source").alias("taken_source"), F.col("order").alias("taken_order"))
+    open_rows = (
+        sizes.join(gaps, F.col("source").eqNullSafe(F.col("_named")))
+        .where((F.col("size") > 0) & (F.col("size") < 2 * F.col("gap")) & (_slot(F.col("order")) >= F.col("cut")))
+        .join(taken, F.col("source").eqNullSafe(F.col("taken_source")) & (F.col("order") == F.col("taken_order")), "left_anti")
+        .withColumn("magnitude", F.floor(F.log2("size")))
+    )
+    first = Window.partitionBy("source", "magnitude").orderBy("order", "doc_id")
+    choice = open_rows.withColumn("rank", F.rank().over(first)).where(F.col("rank") <= CHOICE)
+    choice = choice.groupBy("source", "gap", "order", "doc_id", "size").agg(F.count(F.lit(1)).alias("rows"))
+    by_size = F.sort_array(F.collect_list(F.struct((F.col("size") * F.col("rows")).alias("mass"), "order")), asc=False)
+
+    def step(acc: Column, item: Column) -> Column:
+        orders = F.concat(acc["orders"], F.array(item["order"]))
+        fits = F.struct((acc["gap"] - item["mass"]).alias("gap"), orders.alias("orders"), acc["spare"].alias("spare"))
+        too_large = F.struct(acc["gap"].alias("gap"), acc["orders"].alias("orders"), item.alias("spare"))
+        return F.when(item["mass"] <= acc["gap"], fits).otherwise(too_large)
+
+    def ended(acc: Column) -> Column:
+        """The smallest document that did not fit joins too if that brings the sum nearer."""
+        nearer = acc["spare"]["mass"] < 2 * acc["gap"]
+        return F.when(nearer, F.concat(acc["orders"], F.array(acc["spare"]["order"]))).otherwise(acc["orders"])
+
+    start = F.struct(
+        "gap", F.array().cast("array<bigint>").alias("orders"), F.lit(None).cast("struct<mass:bigint,order:bigint>").alias("spare")
+    )
+    sorted_rows = choice.groupBy("source", "gap").agg(by_size.alias("items"))
+    return sorted_rows.select("source", F.explode(F.aggregate("items", start, step, ended)).alias("order"))
 
 
 def repeated(documents: DataFrame, **options) -> DataFrame:

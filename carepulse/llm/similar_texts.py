@@ -49,7 +49,7 @@ BLOCK = 4096
 PARITIES = [f"odd{k}" for k in range(8)]
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_WORDS_KEPT = 300_000
+_WORDS_KEPT = 150_000
 
 
 class _Hashes(dict):
@@ -141,13 +141,13 @@ def _sets(documents: DataFrame, width: int, percent: int, whole: bool) -> DataFr
             n = np.array([len(s) for s in sets], np.int64)
             if not whole:
                 counted = [s[: np.searchsorted(s, bound)].view(np.int64) for s in sets]
-                yield pd.DataFrame({"doc_id": batch.doc_id, "node": node, "n": n, "counted": counted})
+                yield pd.DataFrame({"doc_id": batch.doc_id, "text_hash": batch.text_hash, "node": node, "n": n, "counted": counted})
             else:
                 odd = np.array([parities(s) for s in sets], np.int64).reshape(-1, len(PARITIES))
                 rows = pd.DataFrame({"node": node, "n": n, "tokens": [s.view(np.int64) for s in sets]})
                 yield rows.assign(**dict(zip(PARITIES, odd.T, strict=True)))
 
-    counted = "doc_id long, node long, n long, counted array<long>"
+    counted = "doc_id long, text_hash long, node long, n long, counted array<long>"
     full = "node long, n long, tokens array<long>, " + ", ".join(f"{name} long" for name in PARITIES)
     return documents.mapInPandas(run, full if whole else counted)
 
@@ -219,14 +219,16 @@ def _connected_sets(index: DataFrame, sets: DataFrame, percent: int) -> DataFram
 
 
 def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One row per row of ``documents``: doc_id, n_shingles and component_id.
+    """One row per row of ``documents``: doc_id, n_shingles, component_id, text_hash and component.
 
     Documents are linked if ``percent`` of their joint shingles are common to
     both; the component is the smallest doc_id reached through links.  Case
     (A-Z) is ignored.  A text with fewer than ``width`` words is one shingle;
-    one without words, or NULL, is linked with nothing.
+    one without words, or NULL, is linked with nothing.  Repeated rows belong to
+    one component.  Where different texts have the same doc_id, their hashes tell
+    them apart, and ``component``, NULL for texts without words, tells the components apart.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"), F.xxhash64(text_of()).alias("text_hash"))
     sketches = keep(_sets(texts, width, percent, whole=False), "shingle-sets")
     names = sketches.drop("counted")
 
@@ -243,7 +245,7 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
         ),
         "documents-to-index",
     )
-    wanted = texts.join(partners, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
+    wanted = texts.drop("text_hash").join(partners, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
     sets = keep(_sets(wanted, width, percent, whole=True).where("n > 0"), "indexed-sets")
 
     tokens = sets.select("node", F.explode("tokens").alias("token"))
@@ -273,10 +275,12 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     names = names.join(connections, "node", "left").withColumn("node", F.coalesce("root", "node"))
     groups = names.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("component_id"))
     return names.join(groups, "node", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        "text_hash", F.when(F.col("n") > 0, F.col("node")).alias("component"),
     )
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents that share 85 % of their four-word shingles."""
-    return similar_groups(read_documents(spark, folder), width=4, percent=85)
+    groups = similar_groups(read_documents(spark, folder), width=4, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id")

@@ -35,6 +35,9 @@ EPOCHS = 60
 _SENTENCE = re.compile(r"(?<=[.!?])\s+|\n+")
 _WORD = re.compile(r"[^\W\d_]+")
 _PREFIXES = (4, 5, 6, 7)
+_PART = 1 << 20
+# Words whose weight a scoring task remembers.
+_WORDS_KEPT = 200_000
 
 
 class Features:
@@ -46,15 +49,36 @@ class Features:
     def of_word(self, word: str) -> np.ndarray:
         found = self.known.get(word)
         if found is None:
-            parts = {word + "$", *(word[:k] for k in _PREFIXES if len(word) >= k)}
-            found = np.array([zlib.crc32(p.encode()) % BUCKETS for p in parts], np.int32)
+            found = features_of(word)
             if len(self.known) < 200_000:
                 self.known[word] = found
         return found
 
 
+def features_of(word: str) -> np.ndarray:
+    parts = {word + "$", *(word[:k] for k in _PREFIXES if len(word) >= k)}
+    return np.array([zlib.crc32(p.encode()) % BUCKETS for p in parts], np.int32)
+
+
+def sentence_spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of each sentence that is not empty."""
+    ends, starts = [], [0]
+    for gap in _SENTENCE.finditer(text):
+        ends.append(gap.start())
+        starts.append(gap.end())
+    return [(start, end) for start, end in zip(starts, [*ends, len(text)], strict=True) if end > start]
+
+
 def sentences(text: str) -> list[str]:
-    return [s for s in _SENTENCE.split(text) if s]
+    return [text[start:end] for start, end in sentence_spans(text)]
+
+
+def _sums(groups: np.ndarray, values: np.ndarray, index: np.ndarray, n: int) -> np.ndarray:
+    """Sums of ``values[index]`` per group, in parts that need little memory at once."""
+    total = np.zeros(n)
+    for at in range(0, len(index), _PART):
+        total += np.bincount(groups[at : at + _PART], values[index[at : at + _PART]], minlength=n)
+    return total
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -90,13 +114,13 @@ def fit(
     model = np.zeros(BUCKETS + 1)
     model[-1] = -5.0
     for step in range(1, epochs + 1):
-        p = _sigmoid(np.bincount(sentence, model[index], minlength=n) + model[-1])
+        p = _sigmoid(_sums(sentence, model, index, n) + model[-1])
         clean = np.bincount(document, np.log1p(-np.minimum(p, 1 - 1e-9)), minlength=len(texts))
         toxic = -np.expm1(clean)
         # Slope of the loss by a sentence's logit: p if the document is clean, -p * (1 - toxic) / toxic if toxic.
         slope = np.where(labels > 0, -np.exp(clean) / np.maximum(toxic, 1e-9), 1.0) * weight
         by_sentence = p * slope[document]
-        gradient = np.append(np.bincount(index, by_sentence[sentence], minlength=BUCKETS), by_sentence.sum())
+        gradient = np.append(_sums(index, by_sentence, sentence, BUCKETS), by_sentence.sum())
         gradient[:-1] += decay / 100 * model[:-1]
         moments[0] = 0.9 * moments[0] + 0.1 * gradient
         moments[1] = 0.99 * moments[1] + 0.01 * gradient**2
@@ -105,30 +129,33 @@ def fit(
 
 
 class Model:
-    """Scores sentences; keeps the weight of words it has seen."""
+    """Scores sentences; remembers the weight of the first words it sees, which are the common ones."""
 
     def __init__(self, weights: np.ndarray, bias: float) -> None:
-        self.weights, self.bias, self.features, self.words = weights, bias, Features(), {}
+        self.weights, self.bias, self.words = weights, bias, {}
 
     def word(self, word: str) -> float:
         found = self.words.get(word)
         if found is None:
-            found = float(self.weights[self.features.of_word(word)].sum())
-            if len(self.words) < 1_000_000:
+            found = float(self.weights[features_of(word)].sum())
+            if len(self.words) < _WORDS_KEPT:
                 self.words[word] = found
         return found
 
-    def sentence_scores(self, text: str) -> np.ndarray:
-        sums = [sum(map(self.word, set(_WORD.findall(s)))) for s in sentences(text.lower()) or [""]]
-        return _sigmoid(np.array(sums) + self.bias)
+    def judge(self, text: str) -> tuple[float, int, int]:
+        """The text's score, and start and end of the sentence that contributes most to it."""
+        spans = sentence_spans(text) or [(0, 0)]
+        sums = [sum(map(self.word, set(_WORD.findall(text[start:end].lower())))) for start, end in spans]
+        scores = _sigmoid(np.array(sums) + self.bias)
+        score = float(-np.expm1(np.log1p(-np.minimum(scores, 1 - 1e-9)).sum()))
+        return score, *spans[int(scores.argmax())]
 
     def score(self, text: str) -> float:
-        return float(-np.expm1(np.log1p(-np.minimum(self.sentence_scores(text), 1 - 1e-9)).sum()))
+        return self.judge(text)[0]
 
     def worst_sentence(self, text: str) -> str:
-        """The sentence that contributes most to the score."""
-        own = sentences(text)
-        return own[int(self.sentence_scores(text).argmax())] if own else ""
+        _, start, end = self.judge(text)
+        return text[start:end]
 
 
 def _share(doc_id: str = "doc_id") -> Column:
@@ -165,25 +192,32 @@ def train(documents: DataFrame, labels: DataFrame, epochs: int = EPOCHS) -> Mode
 
 
 def scored(documents: DataFrame, model: Model) -> DataFrame:
-    """``documents`` with their toxicity (0 to 1) in a column ``_toxicity``; NULL texts count as empty."""
+    """``documents`` with a struct column ``_toxicity``: score (0 to 1), start and end of the worst sentence.
+
+    NULL texts count as empty, positions are code points with an exclusive end,
+    and of equally bad sentences the first is named.  Repeated rows get equal
+    scores.  Other columns pass through; one named ``_toxicity`` is replaced.
+    """
     weights, bias = model.weights, model.bias
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("score double, start int, end int")
+    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = Model(weights, bias)
         for texts in batches:
-            yield texts.map(own.score).astype("float64")
+            yield pd.DataFrame([own.judge(text) for text in texts], columns=["score", "start", "end"])
 
-    return documents.withColumn("_toxicity", score(text_of()))
+    return documents.withColumn("_toxicity", judge(text_of()))
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's toxicity and the verdict at the threshold."""
+    """Every document's toxicity, the verdict at the threshold, and where the worst sentence stands."""
     documents = read_documents(spark, folder)
     model = train(documents, spark.read.parquet(f"{folder}/labels.parquet"))
     return scored(documents.select("doc_id", "text"), model).select(
         "doc_id",
         held_out().alias("held_out"),
-        F.col("_toxicity").alias("score"),
-        (F.col("_toxicity") >= THRESHOLD).cast("int").alias("predicted"),
+        "_toxicity.score",
+        (F.col("_toxicity.score") >= THRESHOLD).cast("int").alias("predicted"),
+        F.col("_toxicity.start").alias("worst_start"),
+        F.col("_toxicity.end").alias("worst_end"),
     )

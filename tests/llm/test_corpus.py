@@ -408,6 +408,54 @@ def test_toxicity_finds_held_out_documents_and_their_sentences():
     assert "fool" in model.worst_sentence(texts[300])
 
 
+def test_sources_come_near_their_targets_in_spite_of_large_documents(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    mixed = mixing.with_copies(documents.withColumns({c: mixing.F.lit(1) for c in ("target", "part", "cut", "before", "plan", "order")}))
+    rows = mixed.groupBy("source").agg({"_mix.target": "max"}).collect()
+    taken = {r.source: r.taken for r in mixed.selectExpr("source", "_mix.size * _mix.copies t").groupBy("source").agg(mixing.F.sum("t").alias("taken")).collect()}
+    for row in rows:
+        assert abs(taken[row.source] - row[1]) <= 0.05 * row[1], row
+    assert mixed.where("_mix.copies > 3").isEmpty()
+
+
+def test_documents_left_with_few_words_are_rejected(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    found = line_quality.judged(spark.read.parquet(f"{folder}/documents.parquet"))
+    depleted = found.where("NOT base_failed AND NOT kept")
+    assert not depleted.isEmpty() and depleted.where("removed_words = 0").isEmpty()
+
+
+def test_worst_sentences_are_located(spark):
+    # Stand-ins for insults, made up for this test.
+    weights = np.zeros(toxicity.BUCKETS, np.float32)
+    weights[toxicity.features_of("grobble")] = 9
+    texts = ["É fine. You grobble! Bye.", "", None, "one\ntwo", "grobble. grobble."]
+    rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, _toxicity string")
+    found = [row._toxicity for row in toxicity.scored(rows, toxicity.Model(weights, -5.0)).sort("doc_id").collect()]
+    assert [(f.start, f.end) for f in found] == [(8, 20), (0, 0), (0, 0), (0, 3), (0, 8)]
+    assert [f.score > 0.9 for f in found] == [True, False, False, False, True]
+
+
+def test_pipeline_stages_tell_rows_with_the_same_id_apart(spark):
+    words = [f"word{i}" for i in range(60)]
+    a, b, near = " ".join(words), " ".join(reversed(words)), " ".join([*words[:59], "other"])
+    schema = "doc_id long, text string, source string, _version int, _copy int, _kept int, target int, document int, rows int"
+    extra = ("s", 1, 2, 3, 4, 5, 6)
+
+    def left(stage, texts: list[tuple]) -> list[tuple]:
+        docs = spark.createDataFrame([(*row, *extra) for row in texts], schema)
+        result = stage(spark, docs, "")
+        assert result.columns == docs.columns
+        return sorted(((r.doc_id, r.text) for r in result.collect()), key=str)
+
+    exact = [(5, a), (5, b), (9, a.upper()), (7, b), (7, b), (None, None), (3, "")]
+    assert left(corpus_pipeline.drop_exact_copies, exact) == sorted([(9, a.upper()), (7, b), (3, "")], key=str)
+    similar = [(5, near), (5, b), (3, a), (6, b), (6, b), (8, None), (9, " ")]
+    assert left(corpus_pipeline.drop_near_copies, similar) == sorted([(3, a), (5, b), (8, None), (9, " ")], key=str)
+    assert corpus_pipeline.mix_sources(spark, spark.createDataFrame([(1, a, *extra)], schema), "").count() == 1
+
+
 def test_pipeline_runs_all_stages(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     documents = spark.read.parquet(f"{folder}/documents.parquet")
