@@ -156,30 +156,38 @@ def _value(word: Column) -> Column:
     return F.rtrim(F.ltrim(word, F.lit(OPENING)), F.lit(CLOSING))
 
 
-def introduced_values(spans: DataFrame) -> DataFrame:
-    """Every word outside the spans found by format: row, place among the words, the word before it, and its value."""
-    split = spans.select("row", F.split("rest", NEXT_WORD, -1).alias("words"))
-    pairs = F.transform("words", lambda word, i: F.struct(F.get("words", i - 1).alias("before"), word.alias("word")))
+def words_behind(spans: DataFrame, patterns: DataFrame) -> DataFrame:
+    """(row, place, pattern, value) of the words behind ``patterns``, outside the spans found by format.
+
+    Words are trimmed only after the others have been left out.
+    """
+    words = F.col("words")
+    pairs = F.arrays_zip(words, F.slice(words, F.lit(2), F.size(words))).cast("array<struct<before:string,word:string>>")
+    rows = (
+        spans.select("row", F.split("rest", NEXT_WORD, -1).alias("words"))
+        .select("row", F.posexplode(pairs).alias("at", "pair"))
+        .select("row", (F.col("at") + 1).alias("place"), _pattern(F.col("pair.before")).alias("pattern"), "pair.word")
+    )
+    behind = keep(rows.join(patterns, "pattern", "left_semi"), "words-behind-patterns")
     return (
-        split.select("row", F.posexplode(pairs).alias("place", "pair"))
-        .where(~F.col("pair.word").contains(MASK))
-        .select(
-            "row", "place", ascii_lower(F.btrim("pair.before", F.lit(SPACES))).alias("pattern"),
-            _value(F.col("pair.word")).alias("value"),
-        )
-        .where("value != ''")
+        behind.where(~F.col("word").contains(MASK))
+        .select("row", "place", "pattern", _value(F.col("word")).alias("value")).where("value != ''")
     )
 
 
+def _pattern(word: Column) -> Column:
+    return ascii_lower(F.btrim(word, F.lit(SPACES)))
+
+
 def word_uses(spans: DataFrame, wanted: DataFrame) -> DataFrame:
     """(pattern, uses): how often the ``wanted`` patterns stand in the texts."""
     words = spans.select(F.explode(F.split("rest", NEXT_WORD, -1)).alias("word"))
-    words = words.select(ascii_lower(F.btrim("word", F.lit(SPACES))).alias("pattern"))
+    words = words.select(_pattern(F.col("word")).alias("pattern"))
     return words.join(wanted, "pattern", "left_semi").groupBy("pattern").agg(F.count(F.lit(1)).alias("uses"))
 
 
-def trusted_values(spans: DataFrame, seeds: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The (pattern, value) pairs of ``candidates`` whose pattern, learnt from ``seeds``, is trusted.
+def seeded_patterns(spans: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The patterns that may be learnt from ``seeds`` (pattern, value).
 
     Words that seeds follow by chance only are left out before the graph is
     built: most of what follows them is no identifier, so they could never be
@@ -191,12 +199,15 @@ def trusted_values(spans: DataFrame, seeds: DataFrame, candidates: DataFrame) ->
         .where(F.col("different") >= MIN_SEEDS),
         "frequent-patterns",
     )
-    seeded = keep(
+    return keep(
         frequent.join(word_uses(spans, frequent), "pattern", "left")
         .where(F.col("seeds") >= MIN_SEED_SHARE * F.coalesce("uses", "seeds")).select("pattern"),
         "seeded-patterns",
     )
-    seeds, candidates = (side.join(seeded, "pattern", "left_semi") for side in (seeds, candidates))
+
+
+def trusted_values(seeds: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The (pattern, value) pairs of ``candidates`` whose pattern is trusted, judged from the ``seeds`` behind it."""
     both = seeds.select("pattern", "value", F.lit(1.0).alias("seed")).unionByName(
         candidates.select("pattern", "value", F.lit(0.0).alias("seed"))
     )
@@ -220,25 +231,24 @@ def trusted_values(spans: DataFrame, seeds: DataFrame, candidates: DataFrame) ->
     )
 
 
-def identifiers(words: DataFrame, trusted: DataFrame) -> DataFrame:
-    """The places of trusted values among ``words``.
+def identifiers(spans: DataFrame, behind: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The places (row, place) of trusted values among the words of ``spans``.
 
     A value that mostly stands behind trusted patterns, or has a long number, is
     reported wherever it stands.  Any other value with a digit is reported only
     behind a trusted pattern, and a word without digits not at all.
     """
-    patterns = trusted.select("pattern").distinct().withColumn("introduced", F.lit(1))
-    places = keep(
-        words.join(trusted.select("value"), "value", "left_semi").join(patterns, "pattern", "left").fillna(0, ["introduced"]),
-        "value-places",
-    )
+    words = spans.select("row", F.posexplode(F.split("rest", NEXT_WORD, -1)).alias("place", "word"))
+    words = words.select("row", "place", _value(F.col("word")).alias("value")).join(trusted.select("value"), "value", "left_semi")
+    introduced = behind.join(trusted.select("pattern"), "pattern", "left_semi").select("row", "place", F.lit(1).alias("introduced"))
+    places = keep(words.join(introduced, ["row", "place"], "left").fillna(0, ["introduced"]), "value-places")
     own = keep(
         places.groupBy("value").agg(F.avg("introduced").alias("share")).where(F.col("share") >= MIN_INTRODUCED_SHARE),
         "own-values",
     )
     anywhere = F.col("share").isNotNull() | F.col("value").rlike("[0-9]{6}")
-    behind = (F.col("introduced") == 1) & F.col("value").rlike("[0-9]")
-    return places.join(own, "value", "left").where(anywhere | behind).select("row", "place")
+    following = (F.col("introduced") == 1) & F.col("value").rlike("[0-9]")
+    return places.join(own, "value", "left").where(anywhere | following).select("row", "place")
 
 
 def personal_spans(documents: DataFrame) -> DataFrame:
@@ -250,8 +260,9 @@ def personal_spans(documents: DataFrame) -> DataFrame:
     """
     spans = keep(located(documents).withColumn("row", F.monotonically_increasing_id()), "personal-spans")
     seeds = spans.select(F.explode("base").alias("s")).select("s.pattern", "s.value")
-    words = introduced_values(spans)
-    places = identifiers(words, trusted_values(spans, seeds, words.select("pattern", "value")))
+    patterns = seeded_patterns(spans, seeds)
+    behind = words_behind(spans, patterns)
+    places = identifiers(spans, behind, trusted_values(seeds.join(patterns, "pattern", "left_semi"), behind))
     places = keep(places.groupBy("row").agg(F.collect_list("place").alias("places")), "identifier-places")
 
     def word_of(word: Column) -> Column:
