@@ -13,8 +13,8 @@ EXTRACT_TABLE = "extract_lines"
 
 
 def delivered_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The stored delivered lines, spread over the cluster when the table is compact."""
-    return extracts.in_order(extracts.read_extract_lines(spark, table_path(root, EXTRACT_TABLE)))
+    """The delivered lines as stored."""
+    return extracts.read_extract_lines(spark, table_path(root, EXTRACT_TABLE))
 
 
 def stage_extract(spark: SparkSession, root: str) -> DataFrame:
@@ -26,7 +26,8 @@ def malformed_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_visits(spark: SparkSession, root: str) -> DataFrame:
-    return loading.load_visits(delivered_lines(spark, root))
+    # Visits are numbered in the order of their lines.
+    return loading.load_visits(extracts.in_order(delivered_lines(spark, root)))
 
 
 def load_patients(spark: SparkSession, root: str) -> DataFrame:

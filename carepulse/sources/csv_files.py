@@ -6,7 +6,7 @@ have one header line, no quoting, and LF or CRLF line endings.  Staging reads
 every file of a table as lines of text:
 
 * the first line of every file is skipped, whatever its spelling;
-* both line endings are accepted, so no carriage return is left on the line;
+* only a line feed ends a line; one carriage return before it is removed, any other stays in its field;
 * blank lines are data lines with a wrong field count, not noise to drop;
 * the line is then split at every comma and bound by position exactly like a
   stored delivered line, so a blank field and a missing field stay
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepulse import model
+from carepulse.functions.parsing import strip_carriage_return
 from carepulse.operators.loading import typed_columns
 
 TABLE_FOLDERS = {table: folder for folder, table in model.EXTRACT_FOLDERS.items()}
@@ -30,11 +31,11 @@ TABLE_FOLDERS = {table: folder for folder, table in model.EXTRACT_FOLDERS.items(
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Data lines (headers skipped) of the CSV file(s) at ``path``, with their source file."""
-    lines = spark.read.option("recursiveFileLookup", True).text(path).select(
+    lines = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line"),
+        strip_carriage_return("value").alias("line"),
     )
     # The header is the first line of a file's first block.
     headers = lines.where(F.col("block") == 0).groupBy("source_file").agg(F.min("place").alias("place"))

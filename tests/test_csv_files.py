@@ -8,7 +8,7 @@ from decimal import Decimal
 from carepulse import model
 from carepulse.operators import reports
 from carepulse.plans import maintenance
-from carepulse.sources import csv_files
+from carepulse.sources import csv_files, extracts
 
 # Made-up visit lines for the test: a CRLF file with a header spelled differently,
 # a blank trailing field, a quote character, a short line and a long line.
@@ -61,6 +61,16 @@ def test_short_lines_stage_with_null_fields(spark, tmp_path):
     assert all(r.room_daily_charge is None for r in staged)
 
 
+def test_a_carriage_return_inside_a_field_keeps_the_line_whole(spark, tmp_path):
+    # A made-up city line with a stray carriage return.
+    write(tmp_path, "a.csv", "id,city,region\r\n1,Yo\rrk,North\r\n2,Bath,\r\r\n")
+    staged = csv_files.stage_csv(spark, str(tmp_path / "visits"), model.CITIES)
+    assert sorted(r.fields for r in staged.collect()) == [["1", "Yo\rrk", "North"], ["2", "Bath", "\r"]]
+    stored = csv_files.read_delivery(spark, str(tmp_path)).where("line_no > 1")
+    whole = [r.fields for r in extracts.stage_extract(stored).collect()]
+    assert sorted(whole) == sorted(r.fields for r in staged.collect())
+
+
 def test_only_one_trailing_carriage_return_is_removed(spark):
     from carepulse.functions.parsing import strip_carriage_return
 
