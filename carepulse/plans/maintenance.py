@@ -10,13 +10,24 @@ replaces the one before.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse import model
-from carepulse.operators import forecast, loading, merge, patient_history as history, profiling, reports, visit_cleaning
+from carepulse.operators import (
+    billing_audit,
+    forecast,
+    loading,
+    merge,
+    patient_history as history,
+    profiling,
+    reports,
+    research_data,
+    visit_cleaning,
+)
 from carepulse.plans import warehouse_build
 from carepulse.plans.analyses import REPORT_AS_OF
 from carepulse.plans.loading import EXTRACT_TABLE, delivered_lines
@@ -30,6 +41,8 @@ PATIENT_CHANGES = "patient_changes"
 PATIENT_HISTORY = "patient_history"
 # The held-out year of the forecast.
 FORECAST_YEAR = 2024
+# Discharges from the first day on are scored; the last day is the last one on record.
+SCORED_DISCHARGES = (dt.date(2024, 1, 1), dt.date(2024, 12, 31))
 
 
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
@@ -171,6 +184,49 @@ def pending_payment_model(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/scores.parquet")
 
 
+def readmission_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Learns from earlier discharges who comes back within 30 days; returns the scored later ones.
+
+    The model, the scores and their held-out area under the ROC curve are saved.
+    """
+    from carepulse.operators import readmission_model
+
+    folder = run_folder(spark, "readmission_risk")
+    wh = open_warehouse(spark, root)
+    since, until = SCORED_DISCHARGES
+    model = readmission_model.fit(written(readmission_model.past_discharges(wh, before=since), "past-discharges"))
+    model.write().save(f"{folder}/model")
+    readmission_model.score(wh, model, since, until).write.parquet(f"{folder}/scores.parquet")
+    scores = spark.read.parquet(f"{folder}/scores.parquet")
+    quality = [("held_out_auc", readmission_model.ranking_quality(scores))]
+    spark.createDataFrame(quality, "metric string, value double").write.parquet(f"{folder}/metrics.parquet")
+    return scores
+
+
+def unusual_bills(spark: SparkSession, root: str) -> DataFrame:
+    """Visits billed far above what is usual; the limits are written first, so Spark knows how few they are."""
+    wh = open_warehouse(spark, root)
+    return billing_audit.unusual_bills(wh, written(billing_audit.cost_limits(wh), "cost-limits"))
+
+
+def research_release(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the visits that researchers may see, and beside them how many were withheld.
+
+    Each run draws a new secret for the patients' keys and forgets it, so
+    nobody can lead keys back to patients or link two releases.
+    """
+    wh = open_warehouse(spark, root)
+    details = research_data.patient_details(wh)
+    common = written(research_data.common_details(details), "common-details")
+    release = research_data.releasable_visits(wh, details, common, secrets.token_bytes(32))
+    folder = run_folder(spark, "research_release")
+    release.write.parquet(f"{folder}/visits.parquet")
+    released = spark.read.parquet(f"{folder}/visits.parquet")
+    counts = [("released", released.count()), ("withheld", wh.visits.count() - released.count())]
+    spark.createDataFrame(counts, "outcome string, visits long").write.parquet(f"{folder}/counts.parquet")
+    return released
+
+
 def eda_batch(spark: SparkSession, root: str) -> DataFrame:
     """Runs the whole exploratory analysis, writing every result; returns the manifest."""
     from carepulse.plans import eda
