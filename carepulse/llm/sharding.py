@@ -37,10 +37,11 @@ def shuffled_shards(documents: DataFrame, shards: int, bucket_bytes: int = BUCKE
         .select("bucket", F.posexplode(F.shuffle("records", seed)).alias("position", "record")),
         "shards",
     )
-    # One row per bucket: where it starts in the order of the whole corpus.
+    # One row per bucket: where it starts in the order of the whole corpus.  Written first, this table has a
+    # known small size, so the records are not shuffled again to meet it.
     sizes = written.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows"))
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("bucket", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
+    starts = keep(sizes.select("bucket", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start")), "bucket-starts")
     rows = max(written.count(), 1)
     return (
         written.join(starts, "bucket")

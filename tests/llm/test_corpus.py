@@ -124,6 +124,12 @@ def test_shards_are_a_permutation_of_equal_parts(documents, rows):
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
 
 
+def test_placing_records_in_shards_does_not_shuffle_them_again(documents):
+    placed = sharding.shuffled_shards(documents, 5, bucket_bytes=20_000)
+    plan = placed._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_exact_copies(documents, rows):
     found = collected(exact_copies.copy_groups(documents, block_chars=50))
     groups = defaultdict(list)
