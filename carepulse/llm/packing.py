@@ -27,7 +27,9 @@ from carepulse.llm.common import read_documents
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SEQUENCE_TOKENS = 1024
+# A group holds about so many documents, or fewer if their texts reach so many bytes.
 DOCUMENTS_PER_GROUP = 4000
+GROUP_BYTES = 16 << 20
 END_OF_DOCUMENT = 0
 
 # The vocabulary's own split pattern and its one special token.
@@ -74,7 +76,9 @@ def first_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarra
     return bins, offsets
 
 
-def pack(documents: DataFrame, vocabulary: bytes, capacity: int = SEQUENCE_TOKENS, seed: int = 5) -> DataFrame:
+def pack(
+    documents: DataFrame, vocabulary: bytes, capacity: int = SEQUENCE_TOKENS, seed: int = 5, group_bytes: int = GROUP_BYTES
+) -> DataFrame:
     """Every token of every document in exactly one piece of a sequence.
 
     Returns one row per piece: doc_id, ``start`` (tokens of its document
@@ -117,7 +121,8 @@ def pack(documents: DataFrame, vocabulary: bytes, capacity: int = SEQUENCE_TOKEN
             }
         )
 
-    groups = documents.count() // DOCUMENTS_PER_GROUP + 1
+    rows, size = documents.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    groups = max(rows // DOCUMENTS_PER_GROUP, size // group_bytes) + 1
     deal = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id"), F.monotonically_increasing_id()), F.lit(groups))
     dealt = documents.select(deal.alias("group"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     ids = dealt.mapInPandas(encoded, "group long, doc_id long, ids binary")

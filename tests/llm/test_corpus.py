@@ -317,6 +317,18 @@ def test_packing_is_an_exact_round_trip(documents, rows, vocabulary):
         assert [at for at, _ in sorted(own)] == [0, *ends[:-1]] and ends[-1] <= 128
 
 
+def test_long_documents_are_packed_in_small_groups(spark, vocabulary):
+    texts = [(i, f"word{i} " * 4000) for i in range(40)]
+    long = spark.createDataFrame(texts, "doc_id long, text string")
+    pieces = packing.pack(long, vocabulary, group_bytes=100_000).select("doc_id", "length", "doc_tokens", "sequence_id").collect()
+    groups, tokens = defaultdict(set), defaultdict(int)
+    for piece in pieces:
+        groups[piece.sequence_id >> 32].add(piece.doc_id)
+        tokens[piece.doc_id] += piece.length
+    assert len(groups) > 5 and max(map(len, groups.values())) < 20
+    assert tokens == {piece.doc_id: piece.doc_tokens for piece in pieces} and len(tokens) == 40
+
+
 def test_first_fit_decreasing():
     lengths = np.array(sorted(random.Random(4).choices(range(1, 100), k=300), reverse=True))
     bins, offsets = packing.first_fit(lengths, 100)
