@@ -257,6 +257,21 @@ def test_persons_equal_comparing_all_patients(spark):
     assert max(sizes.values()) > 5 and len(got) == len(rows)
 
 
+@pytest.mark.parametrize("most", [0, 3, 10**6])
+def test_similar_names_of_any_length_meet_however_many_share_a_part(spark, monkeypatch, most):
+    monkeypatch.setattr(person_matching, "MAX_SHARING", most)
+    rnd = random.Random(3)
+    words = sorted({"".join(rnd.choices("abc", k=rnd.randint(1, 9))) for _ in range(150)})
+    rows = spark.createDataFrame(list(enumerate(words)), "id long, name string").withColumn("city_id", F.lit(1))
+    want = {(i, j) for j, b in enumerate(words) for i, a in enumerate(words[:j]) if edits(a, b) <= 2}
+    assert {tuple(row) for row in person_matching.similar_names(rows).collect()} == want
+
+
+def test_a_name_has_few_entries(spark):
+    name = spark.createDataFrame([("maria magdalena lindqvist", 1)], "name string, city_id long")
+    assert name.select(F.size(person_matching.parts())).first()[0] <= 15
+
+
 def test_ignored_keys_are_published(spark):
     root = scale_dir("sf0.001")
     maintenance.patient_history(spark, root)
