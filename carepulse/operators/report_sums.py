@@ -67,7 +67,7 @@ def report_of(sums: DataFrame, report: str, wh: Warehouse, as_of: dt.date | None
         counts = {f"distinct_{name}": F.size(name).cast("long") for name in _SETS}
         return reports.finish_patients(whole.withColumns(counts).withColumnRenamed("total_billed", "total_spend"), wh.patients, as_of)
     if report == reports.DEPARTMENT_REPORT:
-        return reports.finish_departments(whole, wh.departments)
+        return reports.finish_departments(whole, whole, wh.departments)
     values = [name for name in whole.columns if name not in KEYS[report]]
     # As in any distinct count, visits without a patient add none.
     per_provider = whole.groupBy("provider_id").agg(F.count("patient_id").alias("unique_patients"), *[F.sum(v).alias(v) for v in values])

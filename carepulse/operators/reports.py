@@ -127,22 +127,30 @@ def finish_providers(per_provider: DataFrame, providers: DataFrame) -> DataFrame
 
 def report_departments(wh: Warehouse) -> DataFrame:
     """Demand, value, quality, payment risk and share of billing per department row."""
-    per_patient = wh.visits.groupBy("department_id", "patient_id").agg(
+    sums = wh.visits.groupBy("department_id").agg(
         F.count(F.lit(1)).alias("total_visits"),
         F.sum(M.visit_cost()).alias("total_billed"),
         *[PARTIALS[name]().alias(name) for name in ("score_sum", "scored", "emergencies", "pending")],
     )
-    return finish_departments(per_patient, wh.departments)
+    return finish_departments(sums, wh.visits, wh.departments)
 
 
-def finish_departments(per_patient: DataFrame, departments: DataFrame) -> DataFrame:
-    """The department report from sums per department and patient."""
+def finish_departments(sums: DataFrame, seen: DataFrame, departments: DataFrame) -> DataFrame:
+    """The department report from sums per department id, and the patients ``seen`` under each id.
+
+    Patients are counted apart from the sums, so that a task holds no more
+    than the two ids of each patient of a department.
+    """
     lookup = departments.select(F.col("department_id").alias("dept_key"), F.col("department").alias("dept_name"))
-    joined = lookup_join(per_patient, lookup, "department_id", "dept_key")
-    sums = ("total_visits", "total_billed", "score_sum", "scored", "emergencies", "pending")
-    per_department = joined.groupBy(F.col("dept_key").alias("department_id"), F.col("dept_name").alias("department")).agg(
-        F.count_distinct("patient_id").alias("unique_patients"), *[F.sum(name).alias(name) for name in sums]
+    names = ("total_visits", "total_billed", "score_sum", "scored", "emergencies", "pending")
+    totals = lookup_join(sums, lookup, "department_id", "dept_key").groupBy("dept_key", "dept_name").agg(
+        *[F.sum(name).alias(name) for name in names]
+    )
+    pairs = lookup_join(seen.select("department_id", "patient_id"), lookup.select("dept_key"), "department_id", "dept_key")
+    patients = pairs.select(F.col("dept_key").alias("department_id"), "patient_id").distinct().groupBy("department_id").agg(
+        F.count("patient_id").alias("unique_patients")
     )
+    per_department = totals.join(patients, F.col("dept_key").eqNullSafe(F.col("department_id"))).withColumnRenamed("dept_name", "department")
     shared = share_of_total(per_department, "total_billed", None, "pct_of_total_billed", 2)
     return shared.select(
         "department_id",
