@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from carepulse.operators import reports
 from carepulse.plans import analyses as A
 from carepulse.plans import loading as L
+from carepulse.sources.warehouse import open_warehouse
 from tests.conftest import scale_dir
 
 JOBS = {name: getattr(A, name) for name in dir(A) if callable(getattr(A, name)) and not name.startswith("_")}
@@ -95,3 +97,9 @@ def test_raw_shuffle_detection_flags_a_plain_repartition(spark):
     if _name(plan) == "AdaptiveSparkPlan":
         plan = plan.inputPlan()
     assert raw_visit_shuffles(plan) != []
+
+
+def test_patients_of_a_department_are_held_by_their_ids_alone(spark):
+    plan = plan_text(reports.report_departments(open_warehouse(spark, scale_dir("sf0.001"))))
+    per_patient = [line for line in plan.splitlines() if "HashAggregate(keys=[" in line and "patient_id" in line.split("functions=")[0]]
+    assert per_patient and all("functions=[]" in line for line in per_patient)
