@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from carepulse.functions import measures as M
 from carepulse.functions.lookup import lookup_join
+from carepulse.session import dealt
 from carepulse.sources.warehouse import Warehouse
 
 HOLD_OUT_EVERY = 5
@@ -57,7 +58,9 @@ def features(wh: Warehouse) -> DataFrame:
     """Model inputs per visit: normalised categories and numbers with missing-value flags."""
     insurers = wh.insurers.select("insurance_id", F.col("insurance_provider").alias("insurer_name"))
     departments = wh.departments.select("department_id", F.col("department").alias("department_name"))
-    v = lookup_join(lookup_join(labelled(wh.visits), insurers, "insurance_id"), departments, "department_id")
+    # Training reads a task's rows again in every step, so no task may hold a whole file's.
+    visits = dealt(wh.visits, "visit_id")
+    v = lookup_join(lookup_join(labelled(visits), insurers, "insurance_id"), departments, "department_id")
 
     def category(c):
         text = F.lower(F.trim(c.cast("string")))

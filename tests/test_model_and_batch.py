@@ -31,6 +31,11 @@ def test_identical_visits_get_identical_scores(spark):
     assert spread.where("n > 1").count() == 0
 
 
+def test_rows_to_learn_from_are_dealt_over_all_tasks(spark):
+    rows = payment_model.features(open_warehouse(spark, scale_dir("sf0.001")))
+    assert rows.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_batch_writes_every_result(spark, tmp_path):
     wh = open_warehouse(spark, scale_dir("sf0.001"))
     manifest = eda.run_eda(spark, wh, str(tmp_path / "eda")).collect()
