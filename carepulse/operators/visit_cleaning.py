@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepulse import model
+from carepulse.session import dealt
 
 # The documented spelling of each label.
 LABELS = {
@@ -25,16 +26,18 @@ def documented_label(column: str) -> Column:
 def clean_visits(visits: DataFrame) -> DataFrame:
     """One row per different visit, under the smallest of its ids, with the number of ``copies``.
 
-    Grouping by all values treats NULLs as equal; copies are combined map-side
-    before the one shuffle.  Cleaned visits may be cleaned again: nothing
-    changes but ``copies``, which then count the rows given.
+    Grouping by all values treats NULLs as equal.  Few visits have copies, so
+    they are dealt out first and grouped where they arrive: grouping them as
+    they are read would hold whole files in memory.  Cleaned visits may be
+    cleaned again: nothing changes but ``copies``, which then count the rows
+    given.
     """
     fields = model.SCHEMAS[model.VISITS].fieldNames()
     key, values = fields[0], fields[1:]
     tidy = {name: documented_label(name) for name in LABELS}
     tidy["satisfaction_score"] = F.when(F.col("satisfaction_score").between(*SCORES), F.col("satisfaction_score"))
     rows = visits.select(key, *values).withColumns(tidy)
-    return rows.groupBy(*values).agg(F.min(key).alias(key), F.count(F.lit(1)).alias("copies")).select(*fields, "copies")
+    return dealt(rows, *values).groupBy(*values).agg(F.min(key).alias(key), F.count(F.lit(1)).alias("copies")).select(*fields, "copies")
 
 
 def _label_sql(column: str) -> str:

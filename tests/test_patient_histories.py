@@ -272,6 +272,13 @@ def test_a_name_has_few_entries(spark):
     assert name.select(F.size(person_matching.parts())).first()[0] <= 15
 
 
+def test_visits_are_cleaned_in_as_many_tasks_as_asked_for(spark):
+    visits = spark.read.parquet(f"{scale_dir('sf0.001')}/visits.parquet").coalesce(1)
+    cleaned = visit_cleaning.clean_visits(visits)
+    cleaned.collect()
+    assert cleaned.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_ignored_keys_are_published(spark):
     root = scale_dir("sf0.001")
     maintenance.patient_history(spark, root)
