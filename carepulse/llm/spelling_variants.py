@@ -42,8 +42,8 @@ MIN_USES = 3
 DOMINANCE = 2
 
 # Counted words held by one task before they are handed on, and rotations handed on at once.
-HELD_WORDS = 500_000
-HELD_ROTATIONS = 200_000
+HELD_WORDS = 50_000
+HELD_ROTATIONS = 50_000
 
 # Longer rotations are named by two hashes modulo this prime, so that a word's rotations take linear room.
 LONG = 64
