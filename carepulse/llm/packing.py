@@ -21,7 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.llm.common import read_documents
+from carepulse.llm.common import in_parts, read_documents
 
 # Tasks carry this module's functions with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -90,7 +90,7 @@ def pack(
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = encoder(vocabulary)
-        for batch in batches:
+        for batch in in_parts(batches):
             ids = [
                 np.asarray([*tokenizer.encode(text or "", allowed_special="all"), END_OF_DOCUMENT], "<u4").tobytes()
                 for text in batch.text

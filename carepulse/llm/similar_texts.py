@@ -36,7 +36,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.llm.common import keep, read_documents, text_of
+from carepulse.llm.common import in_parts, keep, read_documents, text_of
 from carepulse.llm.components import connected
 
 # Tasks carry this module's functions with them, so executors need no copy of the package.
@@ -135,7 +135,7 @@ def _sets(documents: DataFrame, width: int, percent: int, whole: bool) -> DataFr
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = _Hashes()
-        for batch in batches:
+        for batch in in_parts(batches):
             sets = [shingles(text, width, hashes) for text in batch.text]
             node = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
             n = np.array([len(s) for s in sets], np.int64)
@@ -170,7 +170,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of similar sets among ``pairs``, by their exact similarity."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             shared = np.array(
                 [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(batch.x, batch.y, strict=True)], np.int64
             )
@@ -257,7 +257,7 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         none = np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in in_parts(batches):
             found = [
                 entries(t.view(np.uint64), (none if f is None else f).view(np.uint64), percent)
                 for t, f in zip(batch.tokens, batch.frequent, strict=True)

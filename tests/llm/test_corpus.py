@@ -12,10 +12,12 @@ import time
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 import corpus_pipeline
 from carepulse.llm import (
+    common,
     components,
     exact_copies,
     line_quality,
@@ -302,6 +304,13 @@ def test_planted_identifiers_are_recalled(spark):
     assert not any(own for doc, own in values.items() if doc not in planted)
 
 
+def test_large_batches_are_worked_through_in_small_parts():
+    batches = [pd.DataFrame({"doc_id": range(n)}) for n in (2500, 0, 3)]
+    parts = list(common.in_parts(iter(batches), rows=1000))
+    assert [len(part) for part in parts] == [1000, 1000, 500, 3]
+    assert pd.concat(parts).doc_id.tolist() == [*range(2500), *range(3)]
+
+
 def test_packing_is_an_exact_round_trip(documents, rows, vocabulary):
     tokenizers = pytest.importorskip("tokenizers")
     tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
