@@ -20,6 +20,9 @@ from carepulse.functions import measures as M
 from carepulse.streaming.visit_stream import typed_visit_lines
 
 SNAPSHOT = "snapshot"
+SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+# The state is one row per month, however many lines arrive: more tasks would only write more, mostly empty, state files.
+STATE_TASKS = 4
 
 
 def monthly_state(lines: DataFrame) -> DataFrame:
@@ -48,6 +51,11 @@ def snapshot_writer(table: str):
 
 
 def start_monthly_trend(lines: DataFrame, table: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Starts the stream that keeps ``table`` current.
+
+    A stream copies the session's settings when it starts, so the number of
+    state tasks is set for that moment alone.
+    """
     writer = (
         monthly_state(lines)
         .writeStream.outputMode("complete")
@@ -56,7 +64,13 @@ def start_monthly_trend(lines: DataFrame, table: str, checkpoint: str, available
         .queryName("monthly_trend")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    settings = lines.sparkSession.conf
+    usual = settings.get(SHUFFLE_TASKS)
+    settings.set(SHUFFLE_TASKS, STATE_TASKS)
+    try:
+        return writer.start()
+    finally:
+        settings.set(SHUFFLE_TASKS, usual)
 
 
 def read_monthly_trend(spark: SparkSession, table: str) -> DataFrame:

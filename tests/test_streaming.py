@@ -77,6 +77,17 @@ def test_monthly_stream_matches_batch_trend(spark, lines, tmp_path):
     assert g == w
 
 
+def test_monthly_state_is_kept_in_few_parts_whatever_the_session_uses(spark, lines, tmp_path):
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    lines.limit(500).write.parquet(landing)
+    usual = spark.conf.get(monthly_stream.SHUFFLE_TASKS)
+    stream = visit_stream.delivered_line_stream(spark, landing)
+    monthly_stream.start_monthly_trend(stream, f"{work}/monthly", f"{work}/checkpoint", available_now=True).awaitTermination()
+    parts = [part for part in (tmp_path / "work/checkpoint/state/0").iterdir() if part.name.isdigit()]
+    assert len(parts) == monthly_stream.STATE_TASKS < int(usual)
+    assert spark.conf.get(monthly_stream.SHUFFLE_TASKS) == usual
+
+
 class SimulatedCrash(RuntimeError):
     """Raised by the test to stop a stream right after a batch wrote its output."""
 
