@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from carepulse.functions import bands
 from carepulse.functions import measures as M
 from carepulse.functions.lookup import lookup_join
-from carepulse.operators.rollup import PARTIALS
+from carepulse.operators.rollup import PARTIALS, with_patients
 from carepulse.operators.shares import share_of_total
 from carepulse.sources.warehouse import Warehouse
 
@@ -92,7 +92,6 @@ def report_providers(wh: Warehouse) -> DataFrame:
     stay = M.stay_days()
     per_provider = wh.visits.groupBy("provider_id").agg(
         F.count(F.lit(1)).alias("total_visits"),
-        F.count_distinct("patient_id").alias("unique_patients"),
         F.sum(cost).alias("total_billed"),
         PARTIALS["score_sum"]().alias("score_sum"),
         PARTIALS["scored"]().alias("scored"),
@@ -101,7 +100,7 @@ def report_providers(wh: Warehouse) -> DataFrame:
         F.sum(stay.cast("long")).alias("stay_sum"),
         F.count(stay).alias("stays"),
     )
-    return finish_providers(per_provider, wh.providers)
+    return finish_providers(with_patients(per_provider, wh.visits, "provider_id", "unique_patients"), wh.providers)
 
 
 def finish_providers(per_provider: DataFrame, providers: DataFrame) -> DataFrame:

@@ -158,6 +158,17 @@ def partials_by(
     return rows.groupBy(*keys).agg(*[PARTIALS[p]().alias(p) for p in parts])
 
 
+def with_patients(sums: DataFrame, visits: DataFrame, key: str, name: str) -> DataFrame:
+    """``sums``, one row per ``key``, with the distinct patients among the key's ``visits`` as ``name``.
+
+    Patients are counted by their ids alone: counted beside the sums, each
+    patient of a key would carry all of them into the memory of the tasks.
+    """
+    pairs = visits.select(F.col(key).alias("_seen_by"), "patient_id").distinct()
+    patients = pairs.groupBy("_seen_by").agg(F.count("patient_id").alias(name))
+    return sums.join(patients, F.col(key).eqNullSafe(F.col("_seen_by"))).drop("_seen_by")
+
+
 def regroup(
     partial: DataFrame, keys: Sequence[str], outputs: Sequence[str], derived: dict[str, Column] | None = None
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions import measures as M
-from carepulse.operators.rollup import PARTIALS, measure_by, partials_by
+from carepulse.operators.rollup import PARTIALS, measure_by, partials_by, with_patients
 from carepulse.sources.warehouse import Warehouse
 
 
@@ -28,15 +28,14 @@ def _month_source(wh: Warehouse) -> DataFrame | Warehouse:
 def yearly_trend(wh: Warehouse) -> DataFrame:
     """Visits, distinct patients, billed value and mean score per calendar year."""
     years = dated(wh).withColumn("visit_year", F.year("date_of_visit"))
+    sums = years.groupBy("visit_year").agg(
+        F.count(F.lit(1)).alias("total_visits"),
+        PARTIALS["billed"]().alias("total_billed"),
+        PARTIALS["score_sum"]().alias("score_sum"),
+        PARTIALS["scored"]().alias("scored"),
+    )
     return (
-        years.groupBy("visit_year")
-        .agg(
-            F.count(F.lit(1)).alias("total_visits"),
-            F.count_distinct("patient_id").alias("patients"),
-            PARTIALS["billed"]().alias("total_billed"),
-            PARTIALS["score_sum"]().alias("score_sum"),
-            PARTIALS["scored"]().alias("scored"),
-        )
+        with_patients(sums, years, "visit_year", "patients")
         .select(
             "visit_year",
             "total_visits",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from carepulse.operators import reports
+from carepulse.operators import reports, trends
 from carepulse.plans import analyses as A
 from carepulse.plans import loading as L
 from carepulse.sources.warehouse import open_warehouse
@@ -103,3 +103,10 @@ def test_patients_of_a_department_are_held_by_their_ids_alone(spark):
     plan = plan_text(reports.report_departments(open_warehouse(spark, scale_dir("sf0.001"))))
     per_patient = [line for line in plan.splitlines() if "HashAggregate(keys=[" in line and "patient_id" in line.split("functions=")[0]]
     assert per_patient and all("functions=[]" in line for line in per_patient)
+
+
+@pytest.mark.parametrize("report", [reports.report_providers, trends.yearly_trend])
+def test_patients_are_counted_apart_from_the_sums(spark, report):
+    plan = plan_text(report(open_warehouse(spark, scale_dir("sf0.001"))))
+    keys = [line for line in plan.splitlines() if "HashAggregate(keys=[" in line and "patient_id" in line.split("functions=")[0]]
+    assert keys and all("functions=[]" in line for line in keys)
